@@ -135,3 +135,25 @@ def dense_ids(df: DataFrame, order: str, start: int, alias: str,
     out = d.join(F.broadcast(offsets), on=ck, how="inner")
     return out.withColumn(alias, (F.lit(start) + F.col("__before") + F.col("__rn") - 1).cast("long")
                           ).drop(ck, "__before", "__rn")
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], alias: str) -> DataFrame:
+    """Add ``alias`` = 1..n following a total order, without a single-task window.
+
+    Rows are range-partitioned and sorted on ``order``; each row's index
+    within its range comes from ``monotonically_increasing_id`` (partition
+    index in the upper bits), and a broadcast table of per-range counts, at
+    most one row per partition, supplies the offsets. ``order`` must end in a
+    unique column so that reruns number rows alike."""
+    order = list(order)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = ranged.withColumn("__mid", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("__part", F.shiftrightunsigned("__mid", 33)).withColumn(
+        "__local", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)))
+    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select(
+        "__part", F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
+                             F.lit(0)).alias("__before"))
+    out = ranged.join(F.broadcast(offsets), on="__part", how="inner")
+    return out.withColumn(alias, (F.col("__before") + F.col("__local") + 1).cast("long")).drop(
+        "__mid", "__part", "__local", "__before")
