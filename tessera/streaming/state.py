@@ -1,0 +1,80 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each receives one key's rows of a micro-batch in several pandas chunks,
+sorts them into stream order and continues from the stored state, so the
+output equals the batch computation whatever the micro-batch split.
+Arithmetic is vectorized with numpy.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+
+def _frame(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    parts = [c for c in chunks if len(c)]
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
+
+
+def running_total(value: str, order: str, alias: str):
+    """State: (total,). Output: every row with the key's total so far,
+    itself included; nulls add nothing."""
+
+    def fn(key, chunks, state):
+        pdf = _frame(chunks)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="stable")
+        base = state.get[0] if state.exists else 0.0
+        totals = base + pdf[value].fillna(0.0).astype("float64").cumsum()
+        state.update((float(totals.iloc[-1]),))
+        yield pdf.assign(**{alias: totals.to_numpy()})
+
+    return fn
+
+
+def first_per_key(order: str):
+    """State: (first order value,). Output: the first row of a key ever
+    seen; later rows of that key are dropped."""
+
+    def fn(key, chunks, state):
+        pdf = _frame(chunks)
+        if pdf.empty or state.exists:
+            return
+        first = pdf.sort_values(order, kind="stable").head(1)
+        state.update((int(first[order].iloc[0]),))
+        yield first
+
+    return fn
+
+
+def minute_quota(limit: int, order: str, minute: str):
+    """State: (current minute, count). Rows in ``order``: a later minute
+    becomes current and restarts the count at 1, an earlier one is charged
+    to the current minute; counts 1..limit pass, later ones are rejected."""
+
+    def fn(key, chunks, state):
+        pdf = _frame(chunks)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+        m = pdf[minute].to_numpy(dtype="int64")
+        if state.exists:
+            cur0, count0 = int(state.get[0]), int(state.get[1])
+            cur = np.maximum.accumulate(np.maximum(m, cur0))
+        else:
+            cur0, count0 = None, 0
+            cur = np.maximum.accumulate(m)
+        run_start = np.r_[True, cur[1:] != cur[:-1]]
+        run_id = np.cumsum(run_start) - 1
+        starts = np.flatnonzero(run_start)
+        count = np.arange(len(m)) - starts[run_id] + 1
+        if cur0 is not None:
+            count = np.where(cur == cur0, count + count0, count)
+        state.update((int(cur[-1]), int(count[-1])))
+        yield pdf.assign(**{minute: cur, "verdict": np.where(count <= limit, "pass", "reject")})
+
+    return fn
