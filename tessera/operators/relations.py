@@ -75,10 +75,10 @@ def collect_children(parent: DataFrame, parent_key: str, child: DataFrame, fk: s
     firsts = ranked.where(F.col("__rn") <= limit)
     item = F.struct(*[F.col(c) for c in [child_key, *columns]])
     lists = firsts.groupBy(fk).agg(F.array_sort(F.collect_list(item)).alias(list_alias))
-    per_parent = counts.join(lists, fk, "inner")
+    per_parent = counts.join(lists, fk, "inner").withColumnRenamed(fk, "__fk")
     item_type = lists.schema[list_alias].dataType
     out = parent.select(parent_key).join(
-        per_parent, parent[parent_key] == per_parent[fk], "left").drop(fk)
+        per_parent, F.col(parent_key) == F.col("__fk"), "left").drop("__fk")
     return out.select(
         parent_key,
         F.coalesce(F.col(count_alias), F.lit(0)).cast("long").alias(count_alias),

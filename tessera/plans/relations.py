@@ -47,6 +47,16 @@ def account_order_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       list_alias="orders", count_alias="order_count")
 
 
+ACCOUNT_ORDER_LISTS_SQL = """
+SELECT a.account_id, coalesce(c.n, 0) AS order_count,
+  coalesce(c.items, []) AS orders
+FROM accounts a LEFT JOIN (
+  SELECT account_id, count(*) AS n,
+    list(struct_pack(order_id := order_id, status := status, total := total) ORDER BY order_id)[1:50] AS items
+  FROM purchase_orders WHERE account_id IS NOT NULL GROUP BY account_id) c USING (account_id)
+"""
+
+
 def category_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category with its parent's name, one hop."""
     categories = read_table(spark, tables_dir, "categories")
