@@ -47,10 +47,21 @@ def typed_field(variant: Column, name: str, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def decode_fields(payload: Column, fields: Sequence[tuple[str, str, str]]) -> tuple[Column, list[Column]]:
+PARSED = "__variant"
+
+
+def with_parsed(df, payload: str):
+    """Add the parsed payload as a column, so that it is parsed once per row
+    and every field reads the parsed value."""
+    return df.withColumn(PARSED, parse_object(F.col(payload)))
+
+
+def decode_fields(payload: Column, fields: Sequence[tuple[str, str, str]],
+                  parsed: Column | None = None) -> tuple[Column, list[Column]]:
     """(decodable flag, typed field columns) for ``(column, json_name, kind)``
-    triples. A null payload is decodable and gives null fields."""
-    v = parse_object(payload)
+    triples. A null payload is decodable and gives null fields. Pass the
+    column made by :func:`with_parsed` as ``parsed`` to parse only once."""
+    v = parse_object(payload) if parsed is None else parsed
     obj = is_object(v)
     cols = [F.when(obj, typed_field(v, json_name, kind)).alias(out) for out, json_name, kind in fields]
     decodable = payload.isNull() | obj

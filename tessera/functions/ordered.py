@@ -52,8 +52,10 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str,
     d = df.withColumn(ck, F.floor(F.col(order) / F.lit(chunk_width)).cast("long"))
     local = Window.partitionBy(*keys, ck).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("__local", F.sum(v).over(local))
+    # Chunk totals come from a partial aggregation of the input, so only one
+    # small row per (key, chunk) and map task is shuffled for them.
     chunk_totals = d.groupBy(*keys, ck).agg(F.sum(v).alias("__chunk_total"))
+    d = d.withColumn("__local", F.sum(v).over(local))
     earlier = Window.partitionBy(*keys).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_totals.select(
         *keys, ck, F.coalesce(F.sum("__chunk_total").over(earlier), F.lit(0.0)).alias("__carry"))

@@ -72,9 +72,15 @@ def assign_ids(df: DataFrame, seq: str, start: int, alias: str) -> DataFrame:
     return dense_ids(df, seq, start, alias)
 
 
-def exists_flag(df: DataFrame, column: str, table: DataFrame, key: str, alias: str) -> DataFrame:
-    """Add boolean ``alias``: ``column`` is non-null and a key of ``table``."""
-    keys = table.select(F.col(key).alias("__ek")).distinct().withColumn(alias, F.lit(True))
+def exists_flag(df: DataFrame, column: str, table: DataFrame, key: str, alias: str,
+                unique: bool = False) -> DataFrame:
+    """Add boolean ``alias``: ``column`` is non-null and a key of ``table``.
+    With ``unique`` (``key`` is the table's primary key) no de-duplication
+    of the keys is needed."""
+    keys = table.select(F.col(key).alias("__ek"))
+    if not unique:
+        keys = keys.distinct()
+    keys = keys.withColumn(alias, F.lit(True))
     out = df.join(keys, df[column] == keys["__ek"], "left").drop("__ek")
     return out.withColumn(alias, F.coalesce(F.col(alias), F.lit(False)))
 

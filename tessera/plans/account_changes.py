@@ -53,9 +53,9 @@ def decide_account_creates(reqs: DataFrame, accounts: DataFrame) -> DataFrame:
     open_rows = c.where(~F.col("__bad400") & ~F.col("__taken"))
     firsts = flag_first(open_rows, ["email"], "seq", "__first").select("request_id", "__first")
     c = c.join(firsts, "request_id", "left")
-    c = c.withColumn("outcome", classify_outcomes([
+    c = changes.checkpointed(c.withColumn("outcome", classify_outcomes([
         (F.col("__bad400"), 400), (F.col("__taken"), 409),
-        (~F.coalesce(F.col("__first"), F.lit(False)), 409)], 201))
+        (~F.coalesce(F.col("__first"), F.lit(False)), 409)], 201)))
     ids = changes.assign_ids(c.where(F.col("outcome") == 201).select("request_id", "seq"), "seq",
                              changes.next_id(accounts, "account_id"), "account_id")
     return c.join(ids.select("request_id", "account_id"), "request_id", "left")
@@ -95,7 +95,7 @@ def idempotent_account_creates(spark: SparkSession, tables_dir: str, out_dir: st
     c = c.withColumn("__key_bad", key.isNotNull() & (is_blank(key) | (F.char_length(key) > MAX_KEY_LENGTH)))
     recorded = (ledger.where(F.col("resource_type") == "account").dropDuplicates(["idempotency_key"])
                 .select(F.col("idempotency_key").alias("__lkey"), F.col("resource_id").alias("__ledger_id")))
-    recorded = changes.exists_flag(recorded, "__ledger_id", accounts, "account_id", "__ledger_live")
+    recorded = changes.exists_flag(recorded, "__ledger_id", accounts, "account_id", "__ledger_live", unique=True)
     c = c.join(recorded, c["idempotency_key"] == recorded["__lkey"], "left").drop("__lkey")
     c = changes.checkpointed(_stored_email(c, accounts))
     pre = classify_outcomes([
@@ -201,7 +201,7 @@ def delete_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     accounts = read_table(spark, tables_dir, "accounts")
     orders = read_table(spark, tables_dir, "purchase_orders")
     reqs = account_requests(spark, tables_dir, ["delete"]).select("request_id", "seq", "target_id")
-    reqs = changes.exists_flag(reqs, "target_id", accounts, "account_id", "__exists")
+    reqs = changes.exists_flag(reqs, "target_id", accounts, "account_id", "__exists", unique=True)
     reqs = changes.exists_flag(reqs, "target_id", orders.where(F.col("account_id").isNotNull()),
                                "account_id", "__referenced")
     decided = changes.delete_outcomes(reqs, "target_id", "seq", "__exists", referenced="__referenced")

@@ -132,15 +132,15 @@ FROM purchase_orders
 
 def _judge_creates(reqs: DataFrame, accounts: DataFrame) -> DataFrame:
     c = with_order_payload(reqs)
-    c = changes.exists_flag(c, "__acct", accounts, "account_id", "__acct_ok")
+    c = changes.exists_flag(c, "__acct", accounts, "account_id", "__acct_ok", unique=True)
     return c
 
 
 def decide_order_creates(reqs: DataFrame, orders: DataFrame, accounts: DataFrame) -> DataFrame:
     """Outcome (201, 400, 404, 409) and new order_id of each create request."""
     c = _judge_creates(reqs, accounts)
-    c = c.withColumn("outcome", classify_outcomes(
-        [(F.col("__bad400"), 400), (~F.col("__acct_ok"), 404), (F.col("__total_bad"), 409)], 201))
+    c = changes.checkpointed(c.withColumn("outcome", classify_outcomes(
+        [(F.col("__bad400"), 400), (~F.col("__acct_ok"), 404), (F.col("__total_bad"), 409)], 201)))
     ids = changes.assign_ids(c.where(F.col("outcome") == 201).select("request_id", "seq"), "seq",
                              changes.next_id(orders, "order_id"), "order_id").select("request_id", "order_id")
     return c.join(ids, "request_id", "left")
@@ -177,12 +177,13 @@ def idempotent_order_creates(spark: SparkSession, tables_dir: str, out_dir: str
     key_bad = key.isNotNull() & (is_blank(key) | (F.char_length(key) > MAX_KEY_LENGTH))
     c = c.withColumn("__key_bad", key_bad)
     would_create = F.col("__acct_ok") & ~F.col("__total_bad")
-    c = c.withColumn("__creates", would_create)
+    # Judged once; the keyed and plain branches below both read it.
+    c = changes.checkpointed(c.withColumn("__creates", would_create))
 
     recorded = (ledger.where(F.col("resource_type") == "purchase_order")
                 .dropDuplicates(["idempotency_key"])
                 .select(F.col("idempotency_key").alias("__lkey"), F.col("resource_id").alias("__ledger_id")))
-    recorded = changes.exists_flag(recorded, "__ledger_id", orders, "order_id", "__ledger_live")
+    recorded = changes.exists_flag(recorded, "__ledger_id", orders, "order_id", "__ledger_live", unique=True)
     valid = ~F.col("__bad400") & ~F.col("__key_bad")
     keyed = c.where(key.isNotNull())
     keyed = keyed.join(recorded, keyed["idempotency_key"] == recorded["__lkey"], "left").drop("__lkey")
@@ -199,7 +200,7 @@ def idempotent_order_creates(spark: SparkSession, tables_dir: str, out_dir: str
         (F.col("__ledger_id").isNotNull(), 404),
         (F.col("__first_seq").isNotNull() & (F.col("seq") > F.col("__first_seq")), 200),
         (~F.col("__acct_ok"), 404), (F.col("__total_bad"), 409)], 201)
-    allc = allc.withColumn("outcome", outcome)
+    allc = changes.checkpointed(allc.withColumn("outcome", outcome))
     ids = changes.assign_ids(allc.where(F.col("outcome") == 201).select("request_id", "seq"), "seq",
                              changes.next_id(orders, "order_id"), "__new_id").select("request_id", "__new_id")
     allc = allc.join(ids, "request_id", "left")
@@ -228,8 +229,8 @@ def _judge_updates(spark: SparkSession, tables_dir: str, ops: list[str]) -> Data
     accounts = read_table(spark, tables_dir, "accounts")
     reqs = order_requests(spark, tables_dir, ops)
     c = with_order_payload(reqs, partial=F.col("op") == "patch")
-    c = changes.exists_flag(c, "target_id", orders, "order_id", "__target_ok")
-    c = changes.exists_flag(c, "__acct", accounts, "account_id", "__acct_ok")
+    c = changes.exists_flag(c, "target_id", orders, "order_id", "__target_ok", unique=True)
+    c = changes.exists_flag(c, "__acct", accounts, "account_id", "__acct_ok", unique=True)
     # A patch without account_id leaves the reference alone.
     return c.withColumn("__acct_missing", F.col("__acct").isNotNull() & ~F.col("__acct_ok")
                         | (F.col("op") == "replace") & F.col("__acct").isNull())
@@ -269,7 +270,7 @@ def delete_purchase_orders(spark: SparkSession, tables_dir: str, out_dir: str |
     """Hard deletes of orders: 204 for the first request of a stored id, else 404."""
     orders = read_table(spark, tables_dir, "purchase_orders")
     reqs = order_requests(spark, tables_dir, ["delete"]).select("request_id", "seq", "target_id")
-    reqs = changes.exists_flag(reqs, "target_id", orders, "order_id", "__exists")
+    reqs = changes.exists_flag(reqs, "target_id", orders, "order_id", "__exists", unique=True)
     decided = changes.delete_outcomes(reqs, "target_id", "seq", "__exists")
     out = out_dir or run_dir(spark, "delete-orders")
     result = _write(decided.select("request_id", "target_id", "outcome"), f"{out}/outcomes")
@@ -360,16 +361,16 @@ def apply_change_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     accounts = read_table(spark, tables_dir, "accounts")
     reqs = order_requests(spark, tables_dir, ["create", "replace", "patch", "delete"])
     creates = _judge_creates(reqs.where(F.col("op") == "create"), accounts)
-    creates = creates.withColumn("outcome", classify_outcomes(
-        [(F.col("__bad400"), 400), (~F.col("__acct_ok"), 404), (F.col("__total_bad"), 409)], 201))
+    creates = changes.checkpointed(creates.withColumn("outcome", classify_outcomes(
+        [(F.col("__bad400"), 400), (~F.col("__acct_ok"), 404), (F.col("__total_bad"), 409)], 201)))
     ids = changes.assign_ids(creates.where(F.col("outcome") == 201).select("request_id", "seq"), "seq",
                              changes.next_id(orders, "order_id"), "order_id").select("request_id", "order_id")
     creates = creates.join(ids, "request_id", "left")
 
     updates = reqs.where(F.col("op") != "create")
     u = with_order_payload(updates, partial=F.col("op") == "patch")
-    u = changes.exists_flag(u, "target_id", orders, "order_id", "__target_ok")
-    u = changes.exists_flag(u, "__acct", accounts, "account_id", "__acct_ok")
+    u = changes.exists_flag(u, "target_id", orders, "order_id", "__target_ok", unique=True)
+    u = changes.exists_flag(u, "__acct", accounts, "account_id", "__acct_ok", unique=True)
     u = u.withColumn("__acct_missing", F.col("__acct").isNotNull() & ~F.col("__acct_ok")
                      | (F.col("op") == "replace") & F.col("__acct").isNull())
     first_delete = (u.where((F.col("op") == "delete") & F.col("__target_ok"))
