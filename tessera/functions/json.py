@@ -4,16 +4,24 @@ Spark's ``from_json`` converts a JSON number to a string field and, in
 some modes, nulls a whole record for one bad field. Payloads are parsed
 into a VARIANT instead, and each field is taken only when its JSON type is
 the declared one, so a wrong type nulls that field alone.
+
+Parsing is the costly part, so :func:`decode_columns` parses each payload
+once and extracts the fields once, behind a ``Generate`` node: the
+optimizer pushes later filters on the decoded fields down to that node but
+not below it, where they would have to re-parse the text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Variant type names that count as a JSON number.
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+# Valid JSON text is an object exactly when its first non-white-space
+# character (JSON white space: space, tab, line feed, carriage return) is '{'.
+OBJECT_TEXT = r"^[ \t\n\r]*\{"
 
 
 def _path(name: str) -> str:
@@ -25,15 +33,17 @@ def parse_object(payload: Column) -> Column:
     return F.try_parse_json(payload)
 
 
-def is_object(variant: Column) -> Column:
-    """True when the parsed payload is a JSON object."""
-    return F.coalesce(F.startswith(F.schema_of_variant(variant), F.lit("OBJECT")), F.lit(False))
+def is_object(payload: Column, variant: Column) -> Column:
+    """True when the payload text parsed (``variant`` not null) and is a JSON
+    object. Reads the first characters of the text instead of walking the
+    parsed value."""
+    return F.coalesce(variant.isNotNull() & payload.rlike(OBJECT_TEXT), F.lit(False))
 
 
 def typed_field(variant: Column, name: str, kind: str) -> Column:
     """Field ``name`` (exact case) as ``kind``: 'string', 'number' (double),
     'integer' (bigint) or 'boolean'; null when missing, JSON null or of
-    another JSON type."""
+    another JSON type, and when the value is not an object."""
     raw = F.variant_get(variant, _path(name), "variant")
     vtype = F.schema_of_variant(raw)
     if kind == "string":
@@ -50,19 +60,17 @@ def typed_field(variant: Column, name: str, kind: str) -> Column:
 PARSED = "__variant"
 
 
-def with_parsed(df, payload: str):
-    """Add the parsed payload as a column, so that it is parsed once per row
-    and every field reads the parsed value."""
-    return df.withColumn(PARSED, parse_object(F.col(payload)))
-
-
-def decode_fields(payload: Column, fields: Sequence[tuple[str, str, str]],
-                  parsed: Column | None = None) -> tuple[Column, list[Column]]:
-    """(decodable flag, typed field columns) for ``(column, json_name, kind)``
-    triples. A null payload is decodable and gives null fields. Pass the
-    column made by :func:`with_parsed` as ``parsed`` to parse only once."""
-    v = parse_object(payload) if parsed is None else parsed
-    obj = is_object(v)
-    cols = [F.when(obj, typed_field(v, json_name, kind)).alias(out) for out, json_name, kind in fields]
-    decodable = payload.isNull() | obj
-    return decodable, cols
+def decode_columns(df: DataFrame, payload: str, fields: Sequence[tuple[str, str, str]],
+                   keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns, then ``tombstone`` (null payload), ``decodable``
+    (null payload or a JSON object) and one typed column per
+    ``(column, json_name, kind)`` triple. Undecodable payloads give null
+    fields."""
+    parsed = df.select(*dict.fromkeys([*keep, payload]), parse_object(F.col(payload)).alias(PARSED))
+    v, text = F.col(PARSED), F.col(payload)
+    decoded = F.struct(
+        text.isNull().alias("tombstone"),
+        (text.isNull() | is_object(text, v)).alias("decodable"),
+        *[typed_field(v, json_name, kind).alias(out) for out, json_name, kind in fields])
+    # A one-element inline keeps the extraction in one Generate node.
+    return parsed.select(*keep, F.inline(F.array(decoded)))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tessera.functions.json import PARSED, decode_fields, with_parsed
+from tessera.functions.json import decode_columns
 from tessera.functions.ordered import DEFAULT_CHUNK_WIDTH, running_sum
 
 # Key given to events whose grouping field is null.
@@ -27,10 +27,7 @@ def decode_events(df: DataFrame, payload: str, fields: Sequence[tuple[str, str,
     """Typed nullable fields from JSON payload text, with ``tombstone`` (null
     payload) and ``decodable`` (null or a JSON object) flags. Tombstones and
     undecodable payloads have all fields null."""
-    parsed = with_parsed(df.select(*dict.fromkeys([*keep, payload])), payload)
-    decodable, cols = decode_fields(F.col(payload), fields, F.col(PARSED))
-    return parsed.select(*keep, F.col(payload).isNull().alias("tombstone"),
-                         decodable.alias("decodable"), *cols)
+    return decode_columns(df, payload, fields, keep)
 
 
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -78,6 +78,9 @@ def test_decode_is_strict_about_json_types(spark):
         (5, "[1, 2]"),
         (6, json.dumps({"OrderId": "x", "amount": 1})),
         (7, json.dumps({})),
+        (8, ' \n {"orderId": "O8", "amount": 11}'),
+        (9, '"text"'),
+        (10, '{"amount": 1e400}'),
     ]
     df = spark.createDataFrame(payloads, "offset long, payload string").withColumn("key", F.lit("k"))
     got = {r.offset: r for r in order_events.decoded_orders(df).collect()}
@@ -88,6 +91,9 @@ def test_decode_is_strict_about_json_types(spark):
     assert got[5].decodable is False
     assert got[6].order_id is None and got[6].amount == 1.0
     assert got[7].decodable is True and got[7].tombstone is False
+    assert got[8].decodable is True and (got[8].order_id, got[8].amount) == ("O8", 11.0)
+    assert got[9].decodable is False and got[9].order_id is None
+    assert got[10].decodable is True
 
 
 def test_encode_round_trips_values(spark, small_tables):
