@@ -23,44 +23,41 @@ DEFAULT_CHUNK_WIDTH = 1 << 16
 MAX_GLOBAL_CHUNKS = 1 << 16
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
+# Chunk of rows whose ordering value is null; they sort first, as in the window.
+_NULL_CHUNK = -(1 << 63)
 
 
-def _join_back(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``cols`` treating nulls as equal, keeping ``left``'s copies of them."""
-    r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols],
-                     *[c for c in right.columns if c not in cols])
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(r[f"__r_{c}"])
-        cond = part if cond is None else cond & part
-    return left.join(r, cond, how).drop(*[f"__r_{c}" for c in cols])
+def _chunked(df: DataFrame, keys: Sequence[str], order: str, chunk_width: int) -> DataFrame:
+    """Add ``__group``, a struct of the key columns (an ordinary equi-join on
+    it matches null key members, so both sides keep one hash partitioning),
+    and ``__chunk``, the range of ``order`` the row falls in."""
+    chunk = F.coalesce(F.floor(F.col(order) / F.lit(chunk_width)).cast("long"), F.lit(_NULL_CHUNK))
+    return df.withColumns({"__group": F.struct(*keys), "__chunk": chunk})
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str,
                 alias: str, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
     """Add ``alias``: the sum of ``value`` over rows of the same key whose
-    ``order`` is not greater than this row's. Nulls add nothing."""
-    keys = list(keys)
-    ck = "__chunk"
+    ``order`` is not greater than this row's. Nulls add nothing.
+
+    One shuffle on (key, chunk) feeds a window inside each chunk; the chunk
+    totals are read off that window's output without another shuffle, summed
+    over earlier chunks per key (one small row per chunk), and joined back on
+    the same partitioning."""
     v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
-    d = df.withColumn(ck, F.floor(F.col(order) / F.lit(chunk_width)).cast("long"))
-    local = Window.partitionBy(*keys, ck).orderBy(order).rowsBetween(
+    d = _chunked(df, keys, order, chunk_width)
+    local = Window.partitionBy("__group", "__chunk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    # Chunk totals come from a partial aggregation of the input, so only one
-    # small row per (key, chunk) and map task is shuffled for them.
-    chunk_totals = d.groupBy(*keys, ck).agg(F.sum(v).alias("__chunk_total"))
     d = d.withColumn("__local", F.sum(v).over(local))
-    earlier = Window.partitionBy(*keys).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
+    # __local is non-decreasing only for non-negative values, so take the
+    # chunk total as the last running value instead of the maximum.
+    chunk_totals = d.groupBy("__group", "__chunk").agg(
+        F.max_by("__local", F.struct(F.col(order).isNotNull(), F.col(order))).alias("__chunk_total"))
+    earlier = Window.partitionBy("__group").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunk_totals.select(
-        *keys, ck, F.coalesce(F.sum("__chunk_total").over(earlier), F.lit(0.0)).alias("__carry"))
-    out = _join_back(d, carry, [*keys, ck], "inner")
-    return out.withColumn(alias, F.col("__carry") + F.col("__local")).drop(ck, "__local", "__carry")
+        "__group", "__chunk", F.coalesce(F.sum("__chunk_total").over(earlier), F.lit(0.0)).alias("__carry"))
+    out = d.join(carry, ["__group", "__chunk"], "inner")
+    return out.select(*df.columns, (F.col("__carry") + F.col("__local")).alias(alias))
 
 
 def previous_non_null(df: DataFrame, keys: Sequence[str], order: str,
@@ -70,20 +67,21 @@ def previous_non_null(df: DataFrame, keys: Sequence[str], order: str,
     column among rows of the same key with a smaller ``order``.
 
     Wrap a value in a struct to carry nulls too: the last non-null struct is
-    the previous row's value, whatever it holds."""
-    keys = list(keys)
-    ck = "__chunk"
-    d = df.withColumn(ck, F.floor(F.col(order) / F.lit(chunk_width)).cast("long"))
-    local = Window.partitionBy(*keys, ck).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    the previous row's value, whatever it holds. Chunked as
+    :func:`running_sum`."""
+    d = _chunked(df, keys, order, chunk_width)
+    local = Window.partitionBy("__group", "__chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.select("*", *[F.last(c, ignorenulls=True).over(local).alias(f"__in_{c}") for c in cols])
-    summary = d.groupBy(*keys, ck).agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"__last_{c}") for c in cols])
-    earlier = Window.partitionBy(*keys).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
+    ordering = F.struct(F.col(order).isNotNull(), F.col(order))
+    summary = d.groupBy("__group", "__chunk").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), ordering)).alias(f"__last_{c}") for c in cols])
+    earlier = Window.partitionBy("__group").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
-        *keys, ck, *[F.last(f"__last_{c}", ignorenulls=True).over(earlier).alias(f"__carry_{c}") for c in cols])
-    out = _join_back(d, carry, [*keys, ck], "inner")
+        "__group", "__chunk",
+        *[F.last(f"__last_{c}", ignorenulls=True).over(earlier).alias(f"__carry_{c}") for c in cols])
+    out = d.join(carry, ["__group", "__chunk"], "inner")
     return out.select(
-        *[c for c in df.columns],
+        *df.columns,
         *[F.coalesce(F.col(f"__in_{c}"), F.col(f"__carry_{c}")).alias(f"{prefix}{c}") for c in cols])
 
 

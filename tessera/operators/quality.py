@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tessera.functions.ordered import _join_back
 from tessera.functions.text import code_points, fits_precision, is_blank, round_decimal
 from tessera.spec import STRING_STORAGE_LENGTH, Field, Spec
 

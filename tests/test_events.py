@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import Window, functions as F
 
-from tessera.functions.ordered import running_sum
+from tessera.functions.ordered import previous_non_null, running_sum
 from tessera.operators import events
 from tessera.plans import order_events
 
@@ -68,6 +68,25 @@ def test_hot_key_split_matches_single_window(spark):
     assert joined.where(F.abs(F.col("total") - F.col("expected")) > 1e-6).count() == 0
 
 
+def test_chunked_helpers_match_plain_windows_with_nulls(spark):
+    # Null keys form their own group, negative and null values are allowed,
+    # and one key spans many chunks.
+    rows = [(i, None if i % 11 == 0 else ("HOT" if i % 3 else f"K{i % 5}"),
+             None if i % 17 == 0 else float((i % 9) - 4)) for i in range(1500)]
+    df = _events(spark, rows)
+    w = Window.partitionBy("customer").orderBy("offset")
+    plain = df.select(
+        "offset",
+        F.sum(F.coalesce("amount", F.lit(0.0))).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("exp_total"),
+        F.last("amount", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("exp_prev"))
+    split = running_sum(df, ["customer"], "offset", "amount", "total", chunk_width=23)
+    split = previous_non_null(split, ["customer"], "offset", ["amount"], chunk_width=23)
+    joined = split.join(plain, "offset")
+    assert joined.count() == 1500
+    assert joined.where(F.abs(F.col("total") - F.col("exp_total")) > 1e-9).count() == 0
+    assert joined.where(~F.col("prev_amount").eqNullSafe(F.col("exp_prev"))).count() == 0
+
+
 def test_decode_is_strict_about_json_types(spark):
     # Made-up payloads covering each decoding case.
     payloads = [
