@@ -4,21 +4,16 @@ from __future__ import annotations
 
 import glob
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from tessera.session import build_session  # noqa: E402
+from tessera.session import build_session
 
 
 def _data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd; it must be set."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
