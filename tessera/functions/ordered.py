@@ -60,6 +60,25 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str,
     return out.select(*df.columns, (F.col("__carry") + F.col("__local")).alias(alias))
 
 
+def rank_distinct(df: DataFrame, keys: Sequence[str], order: str, alias: str,
+                  chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Keep one row per distinct (key, ``order``) and add ``alias``: its
+    position 1, 2, ... among the key's distinct ``order`` values.
+
+    Chunked as :func:`running_sum`: copies share their chunk, so they are
+    dropped inside the window that numbers the rows."""
+    d = _chunked(df, keys, order, chunk_width)
+    w = Window.partitionBy("__group", "__chunk").orderBy(order)
+    d = d.select("*", F.dense_rank().over(w).alias("__local"),
+                 F.lag(F.struct(F.col(order).alias("v")), 1).over(w).alias("__prev"))
+    d = d.where(F.col("__prev").isNull() | ~F.col("__prev")["v"].eqNullSafe(F.col(order)))
+    counts = d.groupBy("__group", "__chunk").agg(F.max("__local").alias("__n"))
+    earlier = Window.partitionBy("__group").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = counts.select("__group", "__chunk", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__carry"))
+    out = d.join(carry, ["__group", "__chunk"], "inner")
+    return out.select(*df.columns, (F.col("__carry") + F.col("__local")).cast("long").alias(alias))
+
+
 def previous_non_null(df: DataFrame, keys: Sequence[str], order: str,
                       cols: Sequence[str], prefix: str = "prev_",
                       chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tessera.functions.ordered import rank_distinct
 from tessera.functions.time import epoch_minute, from_epoch_minute, window_start
 
 __all__ = ["window_start"]
@@ -43,11 +44,12 @@ def api_requests(df: DataFrame, path: str = "path") -> DataFrame:
 def rate_limit(df: DataFrame, client: str, ts: str, order: str, limit: int = DEFAULT_QUOTA) -> DataFrame:
     """Add ``minute`` (epoch minute of ``ts``) and ``verdict``: 'pass' for the
     first ``limit`` requests of each client and minute in ``order``, 'reject'
-    for later ones. Copies equal in ``order`` count once and appear once."""
+    for later ones. Copies equal in ``order`` count once and appear once.
+    A client's busy minute is numbered in ranges of ``order`` in parallel."""
     d = df.withColumn("minute", epoch_minute(F.col(ts)))
-    d = dedup_within(d, [client, "minute"], [order])
-    rank = F.row_number().over(Window.partitionBy(client, "minute").orderBy(order))
-    return d.withColumn("verdict", F.when(rank <= limit, F.lit("pass")).otherwise(F.lit("reject")))
+    d = rank_distinct(d, [client, "minute"], order, "__rank")
+    return d.withColumn("verdict", F.when(F.col("__rank") <= limit, F.lit("pass")).otherwise(F.lit("reject"))
+                        ).drop("__rank")
 
 
 def request_rate(df: DataFrame, ts: str, seconds: int = 60, status: str | None = None,

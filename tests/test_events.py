@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import Window, functions as F
 
-from tessera.functions.ordered import previous_non_null, running_sum
+from tessera.functions.ordered import previous_non_null, rank_distinct, running_sum
 from tessera.operators import events
 from tessera.plans import order_events
 
@@ -87,6 +87,19 @@ def test_chunked_helpers_match_plain_windows_with_nulls(spark):
     assert joined.where(~F.col("prev_amount").eqNullSafe(F.col("exp_prev"))).count() == 0
 
 
+def test_rank_distinct_counts_copies_once_across_chunks(spark):
+    # A hot key over many chunks, a null key, and every fifth row sent twice.
+    base = [(i, None if i % 13 == 0 else ("HOT" if i % 4 else f"K{i % 3}")) for i in range(0, 3000, 2)]
+    rows = base + [r for r in base if r[0] % 5 == 0]
+    df = spark.createDataFrame(rows, "rid long, client string")
+    got = {(r.rid, r.client): r.rank for r in rank_distinct(df, ["client"], "rid", "rank", chunk_width=29).collect()}
+    expected, seen = {}, {}
+    for rid, client in sorted(set(base)):
+        seen[client] = seen.get(client, 0) + 1
+        expected[(rid, client)] = seen[client]
+    assert got == expected
+
+
 def test_decode_is_strict_about_json_types(spark):
     # Made-up payloads covering each decoding case.
     payloads = [
