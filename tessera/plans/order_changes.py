@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tessera.functions.ordered import previous_non_null
 from tessera.functions.text import DECIMAL_SHAPE, fits_precision, is_blank, parse_bigint, round_decimal
 from tessera.operators import changes
 from tessera.operators.quality import classify_outcomes
@@ -321,33 +322,39 @@ def versioned_order_changes(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def _version_chain(eligible: DataFrame) -> DataFrame:
-    """Requests accepted by optimistic versioning, in rounds: per row, the
-    earliest open request expecting the current version wins and raises it."""
-    state = eligible.groupBy("target_id").agg(F.first("__v0").alias("__cur")).withColumn(
-        "__last", F.lit(-(2 ** 62)).cast("long"))
-    pending = eligible.join(state, "target_id").where(F.col("__ev") >= F.col("__cur")).drop("__cur", "__last")
-    won = None
+    """Requests accepted by optimistic versioning: per row, the first request
+    expecting the stored version, then the first later one expecting the next
+    version, and so on.
+
+    Each request's successor (the first later request on its row expecting
+    the next version) is found by a chunked window, so a busy row is split.
+    The chain from each row's first acceptable request is then followed by
+    pointer doubling: every round doubles the length of the jumps, so a
+    chain of n accepted changes takes about log2(n) rounds of joins."""
+    live = eligible.where(F.col("__ev") >= F.col("__v0")).select("request_id", "target_id", "seq", "__ev", "__v0")
+    probes = live.select("target_id", F.col("__ev").alias("__level"), "seq", "request_id",
+                         F.lit(None).cast("struct<request_id:bigint>").alias("__cand"))
+    cands = live.select("target_id", (F.col("__ev") - 1).alias("__level"), "seq",
+                        F.lit(None).cast("bigint").alias("request_id"), F.struct("request_id").alias("__cand"))
+    both = probes.unionByName(cands).withColumn("__neg_seq", -F.col("seq"))
+    # With the order reversed, the previous candidate is the next one by seq.
+    nxt = previous_non_null(both, ["target_id", "__level"], "__neg_seq", ["__cand"], prefix="__next")
+    jump = changes.checkpointed(nxt.where(F.col("request_id").isNotNull() & F.col("__next__cand").isNotNull())
+                                .select("request_id", F.col("__next__cand")["request_id"].alias("__to")))
+    on_chain = changes.checkpointed(
+        live.where(F.col("__ev") == F.col("__v0")).groupBy("target_id")
+        .agg(F.min_by("request_id", "seq").alias("request_id")).select("request_id"))
     for _ in range(changes.MAX_ROUNDS):
-        cand = pending.join(state, "target_id").where(
-            (F.col("__ev") == F.col("__cur")) & (F.col("seq") > F.col("__last")))
-        winners = changes.checkpointed(cand.groupBy("target_id").agg(
-            F.min_by("request_id", "seq").alias("request_id"), F.min("seq").alias("__wseq")))
-        if winners.isEmpty():
+        if jump.isEmpty():
             break
-        won = winners.select("request_id") if won is None else won.unionByName(winners.select("request_id"))
-        state = changes.checkpointed(state.join(winners, "target_id", "left").select(
-            "target_id",
-            F.when(F.col("__wseq").isNotNull(), F.col("__cur") + 1).otherwise(F.col("__cur")).alias("__cur"),
-            F.coalesce(F.col("__wseq"), F.col("__last")).alias("__last")))
-        pending = changes.checkpointed(
-            pending.join(winners.select("request_id"), "request_id", "left_anti")
-            .join(state, "target_id").where((F.col("__ev") >= F.col("__cur")) & (F.col("seq") > F.col("__last")))
-            .drop("__cur", "__last"))
+        reached = on_chain.join(jump, "request_id").select(F.col("__to").alias("request_id"))
+        on_chain = changes.checkpointed(on_chain.unionByName(reached).distinct())
+        further = jump.alias("a").join(jump.alias("b"), F.col("a.__to") == F.col("b.request_id")).select(
+            F.col("a.request_id").alias("request_id"), F.col("b.__to").alias("__to"))
+        jump = changes.checkpointed(further)
     else:
         raise changes.RoundLimitExceeded("versioned changes did not settle")
-    if won is None:
-        return eligible.sparkSession.createDataFrame([], "request_id bigint, __won boolean")
-    return won.withColumn("__won", F.lit(True))
+    return on_chain.withColumn("__won", F.lit(True))
 
 
 def apply_change_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -371,3 +371,49 @@ def test_change_log_fold(spark, tables, duck, scratch):
     final = {k: v for k, v in orders.items() if k not in deleted}
     final.update(created)
     assert _table_rows(spark, f"{scratch}/purchase_orders") == rows([(k, *v) for k, v in final.items()])
+
+
+def test_versioned_changes_follow_a_long_chain(spark, scratch):
+    # Made-up requests: one order patched 300 times in a row with the right
+    # expected version, mixed with stale and early requests, and a second
+    # order whose stored version is 5.
+    folder = os.path.join(scratch, "tables")
+    ts = dt.datetime(2026, 3, 1)
+    reqs, seq = [], 0
+    for v in range(300):
+        seq += 1
+        reqs.append((seq, seq, "patch", 1, v, "PAGADO"))
+        if v % 7 == 0:
+            seq += 1
+            reqs.append((seq, seq, "patch", 1, v, "ENVIADO"))
+        if v % 11 == 0:
+            seq += 1
+            reqs.append((seq, seq, "patch", 1, v + 2, "ENVIADO"))
+    for ev in (4, 5, 5, 6, 7):
+        seq += 1
+        reqs.append((seq, seq, "patch", 2, ev, "PAGADO"))
+    schema = ("request_id long, seq long, op string, target_id long, expected_version long, status string")
+    df = (spark.createDataFrame(reqs, schema)
+          .withColumn("received_at", F.lit(ts)).withColumn("resource_type", F.lit("purchase_order"))
+          .withColumn("idempotency_key", F.lit(None).cast("string"))
+          .withColumn("name", F.lit(None).cast("string")).withColumn("email", F.lit(None).cast("string"))
+          .withColumn("account_id", F.lit(None).cast("string")).withColumn("total", F.lit(None).cast("string")))
+    df.write.parquet(f"{folder}/change_requests.parquet")
+    spark.createDataFrame([(1, 7, "PENDIENTE", 10, ts, None, 0), (2, 7, "PENDIENTE", 10, ts, None, 5)],
+                          "order_id long, account_id long, status string, total int, created_at timestamp_ntz, "
+                          "updated_at timestamp_ntz, version long").withColumn(
+        "total", F.col("total").cast("decimal(12,2)")).write.parquet(f"{folder}/purchase_orders.parquet")
+    spark.createDataFrame([(7, "Ana", "ana@x", ts, None, 0)],
+                          "account_id long, name string, email string, created_at timestamp_ntz, "
+                          "updated_at timestamp_ntz, version long").write.parquet(f"{folder}/accounts.parquet")
+    current = {1: 0, 2: 5}
+    expected = []
+    for rid, _, _, target, ev, _ in reqs:
+        if ev == current[target]:
+            current[target] += 1
+            expected.append((rid, target, 200, current[target]))
+        else:
+            expected.append((rid, target, 409, None))
+    got = order_changes.versioned_order_changes(spark, folder, out_dir=f"{scratch}/out")
+    assert spark_rows(got) == rows(expected)
+    assert current[1] == 300
