@@ -15,13 +15,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a job relies on: adaptive execution with skew splitting, UTC
-# session time, and no trimming surprises in the writers.
+# session time, Arrow for the pandas state functions, and stream state in
+# RocksDB, which keeps large per-key state (de-duplication ids, ledgers)
+# on local disk instead of the executor heap and checkpoints only changes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
