@@ -166,6 +166,27 @@ def delete_outcomes(requests: DataFrame, target: str, seq: str, exists: str,
     return out.withColumn("outcome", status.otherwise(F.lit(204))).drop("__first")
 
 
+def delete_rows(table: DataFrame, key: str, requests: DataFrame, target: str, seq: str,
+                children: Sequence[tuple[DataFrame, str]] = ()) -> tuple[DataFrame, DataFrame]:
+    """Hard deletes: (the table without the deleted rows, ``requests`` with
+    ``outcome``). A request is 404 when its id is absent, 409 while a row of
+    a ``(child, foreign key)`` pair references it, 204 for the first request
+    of an id and 404 for later ones."""
+    reqs = exists_flag(requests, target, table, key, "__exists", unique=True)
+    referenced = None
+    if children:
+        refs = None
+        for child, fk in children:
+            part = child.where(F.col(fk).isNotNull()).select(F.col(fk).alias("__ref"))
+            refs = part if refs is None else refs.unionByName(part)
+        reqs = exists_flag(reqs, target, refs, "__ref", "__referenced")
+        referenced = "__referenced"
+    decided = delete_outcomes(reqs, target, seq, "__exists", referenced=referenced)
+    decided = decided.drop("__exists", *([referenced] if referenced else []))
+    gone = decided.where(F.col("outcome") == 204).select(F.col(target).alias(key))
+    return table.join(gone, key, "left_anti"), decided
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage through the session's reliable checkpoint folder."""
     return df.checkpoint(eager=True)

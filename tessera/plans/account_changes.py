@@ -201,10 +201,9 @@ def delete_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     accounts = read_table(spark, tables_dir, "accounts")
     orders = read_table(spark, tables_dir, "purchase_orders")
     reqs = account_requests(spark, tables_dir, ["delete"]).select("request_id", "seq", "target_id")
-    reqs = changes.exists_flag(reqs, "target_id", accounts, "account_id", "__exists", unique=True)
-    reqs = changes.exists_flag(reqs, "target_id", orders.where(F.col("account_id").isNotNull()),
-                               "account_id", "__referenced")
-    decided = changes.delete_outcomes(reqs, "target_id", "seq", "__exists", referenced="__referenced")
+    # The new table is written from the stored outcomes, so both agree on a rerun.
+    _, decided = changes.delete_rows(accounts, "account_id", reqs, "target_id", "seq",
+                                     children=[(orders, "account_id")])
     out = out_dir or run_dir(spark, "delete-accounts")
     result = _write(decided.select("request_id", "target_id", "outcome"), f"{out}/outcomes")
     gone = result.where(F.col("outcome") == 204).select(F.col("target_id").alias("account_id"))

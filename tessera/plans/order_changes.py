@@ -271,8 +271,8 @@ def delete_purchase_orders(spark: SparkSession, tables_dir: str, out_dir: str |
     """Hard deletes of orders: 204 for the first request of a stored id, else 404."""
     orders = read_table(spark, tables_dir, "purchase_orders")
     reqs = order_requests(spark, tables_dir, ["delete"]).select("request_id", "seq", "target_id")
-    reqs = changes.exists_flag(reqs, "target_id", orders, "order_id", "__exists", unique=True)
-    decided = changes.delete_outcomes(reqs, "target_id", "seq", "__exists")
+    # The new table is written from the stored outcomes, so both agree on a rerun.
+    _, decided = changes.delete_rows(orders, "order_id", reqs, "target_id", "seq")
     out = out_dir or run_dir(spark, "delete-orders")
     result = _write(decided.select("request_id", "target_id", "outcome"), f"{out}/outcomes")
     gone = result.where(F.col("outcome") == 204).select(F.col("target_id").alias("order_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -27,6 +27,15 @@ def csv_sink(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[s
     out.write.options(**CSV_OPTIONS).mode("errorifexists").csv(path)
 
 
+def export_job(source: DataFrame, processor: Callable[[DataFrame], DataFrame] | None, columns: Sequence[str],
+               order: Sequence[str], path: str) -> None:
+    """Batch export: apply the caller's step to the rows (any DataFrame
+    transformation, which may use pandas UDFs or ``mapInPandas``), then write
+    ``columns`` as ordered CSV with :func:`csv_sink`."""
+    rows = source.transform(processor) if processor else source
+    csv_sink(rows, path, columns, order)
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read back a written CSV with every column as text; empty fields are null."""
     schema = ", ".join(f"`{c}` string" for c in columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import traffic
 from tessera.plans import order_events, streams
+from tessera.streaming import io
 from tests.helpers import rows, spark_rows
 
 
@@ -142,3 +143,16 @@ def test_quota_stream_equals_batch_for_rows_in_time_order(spark, scratch):
     batch = traffic.rate_limit(df, "client_id", "ts", "request_id", limit=120).select(
         "request_id", "client_id", "minute", "verdict")
     assert spark_rows(got) == spark_rows(batch)
+
+
+def test_stream_source_and_sink_round_trip(spark, scratch):
+    # Made-up rows, including a null and text with a line break.
+    data = [(1, "a"), (2, None), (3, "two\nlines")]
+    src = os.path.join(scratch, "src")
+    spark.createDataFrame(data, "id long, text string").write.parquet(src)
+    stream = io.stream_source(spark, "parquet", src)
+    query = io.stream_sink(stream, "parquet", os.path.join(scratch, "ckpt"), os.path.join(scratch, "out"))
+    query.processAllAvailable()
+    query.stop()
+    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "out")).collect())
+    assert got == sorted(data, key=lambda r: r[0])
