@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tessera.functions.ordered import previous_non_null
 from tessera.functions.text import DECIMAL_SHAPE, fits_precision, is_blank, parse_bigint, round_decimal
 from tessera.operators import changes
+from tessera.operators.conform import conform_types
 from tessera.operators.quality import classify_outcomes
 from tessera.plans.specs import ORDER_STATUSES, PURCHASE_ORDERS
 from tessera.session import run_dir
@@ -81,16 +82,7 @@ def conform_order_requests(spark: SparkSession, tables_dir: str, out_dir: str |
     """Typed purchase order payloads; malformed rows are flagged and written
     to a rejected table."""
     reqs = order_requests(spark, tables_dir, ["create", "replace", "patch"])
-    acct_t, total_t = F.col("account_id"), F.col("total")
-    acct = parse_bigint(acct_t)
-    stored = round_decimal(total_t, 2)
-    acct_bad = acct_t.isNotNull() & acct.isNull()
-    total_bad = total_t.isNotNull() & (~total_t.rlike(DECIMAL_SHAPE) | ~fits_precision(stored, 12, 2))
-    bad_field = F.when(acct_bad, F.lit("account_id")).when(total_bad, F.lit("total"))
-    typed = reqs.select(
-        "request_id", bad_field.isNull().alias("ok"), bad_field.alias("bad_field"),
-        F.when(~acct_bad, acct).alias("account_id"), F.col("status"),
-        F.when(~total_bad, stored.cast("decimal(12,2)")).alias("total"))
+    typed = conform_types(reqs, PURCHASE_ORDERS, ["request_id"], ["account_id", "status", "total"])
     out = out_dir or run_dir(spark, "conform-orders")
     result = _write(typed, f"{out}/conformed")
     reqs.join(result.where(~F.col("ok")).select("request_id", "bad_field"), "request_id").write.parquet(
