@@ -74,3 +74,30 @@ def encode_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.encode_events(totals, "key", {
         "orderId": "order_id", "customerId": "customer_id",
         "amount": "amount", "totalAmount": "total_amount"})
+
+
+def order_stream_customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer key, over order events worth more than 10: the first and
+    last offset, the number of events, the total and the largest amount.
+    Partial aggregates, so a hot customer is combined map-side."""
+    kept = kept_order_events(read_table(spark, tables_dir, "order_stream"))
+    return kept.groupBy("key").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count(F.lit(1)).alias("events"), F.sum("amount").alias("total_amount"),
+        F.max("amount").alias("max_amount"))
+
+
+CUSTOMER_SUMMARY_SQL = """
+WITH d AS (
+  SELECT "offset", try_cast(payload AS JSON) AS j FROM order_stream WHERE payload IS NOT NULL
+), o AS (
+  SELECT "offset",
+    CASE WHEN json_type(j, '$."customerId"') = 'VARCHAR' THEN j->>'$."customerId"' END AS customer_id,
+    CASE WHEN json_type(j, '$."amount"') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+         THEN CAST(j->>'$."amount"' AS DOUBLE) END AS amount
+  FROM d WHERE json_type(j) = 'OBJECT'
+)
+SELECT coalesce(customer_id, 'UNKNOWN') AS key, min("offset") AS first_offset, max("offset") AS last_offset,
+  count(*) AS events, sum(amount) AS total_amount, max(amount) AS max_amount
+FROM o WHERE amount > 10 GROUP BY 1
+"""

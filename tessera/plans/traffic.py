@@ -162,3 +162,21 @@ def request_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  read_table(spark, tables_dir, "user_grants"))
     status = F.when(F.col("verdict") == "reject", F.lit(429)).otherwise(F.col("status"))
     return judged.select("request_id", "client_id", status.cast("int").alias("status"))
+
+
+def service_log_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines per service, level and five-minute window, repeated lines
+    once: the log panel beside the recent lines. Rows are de-duplicated by
+    log_id (a balanced shuffle) before the small grouped count."""
+    logs = read_table(spark, tables_dir, "app_logs").select("log_id", "ts", "service", "level")
+    d = logs.dropDuplicates(["log_id"]).withColumn("window_start", traffic.window_start(F.col("ts"), 300))
+    return d.groupBy("service", "level", "window_start").agg(F.count(F.lit(1)).alias("lines"))
+
+
+SERVICE_LOG_LEVELS_SQL = """
+SELECT service, level,
+  make_timestamp(CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) * 300000000) AS window_start,
+  count(*) AS lines
+FROM (SELECT DISTINCT log_id, ts, service, level FROM app_logs)
+GROUP BY 1, 2, 3
+"""
