@@ -156,3 +156,23 @@ def test_stream_source_and_sink_round_trip(spark, scratch):
     query.stop()
     got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "out")).collect())
     assert got == sorted(data, key=lambda r: r[0])
+
+
+def test_quota_stream_drops_a_repeat_in_a_later_micro_batch(spark, scratch):
+    # Made-up requests: the last row of the first file is delivered again at
+    # the start of the second one, and a third file repeats one more row.
+    base = dt.datetime(2026, 3, 1, 10, 0, 0)
+    first = [(i, "c1", base) for i in range(1, 6)]
+    second = [first[-1]] + [(i, "c1", base) for i in range(6, 9)]
+    third = [second[2], (9, "c2", base)]
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    for part, chunk in enumerate([first, second, third]):
+        folder = os.path.join(scratch, f"p{part}")
+        spark.createDataFrame(chunk, "request_id long, client_id string, ts timestamp_ntz").coalesce(1).write.parquet(
+            folder)
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                os.replace(os.path.join(folder, name), os.path.join(live, f"chunk-{part}.parquet"))
+    got = streams.run_quota_stream(spark, live, os.path.join(scratch, "out"), name=None, max_files=1)
+    assert sorted(r.request_id for r in got.collect()) == list(range(1, 10))
