@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import changes
 from tessera.plans import account_changes, order_changes
 from tests.helpers import rows, spark_rows
 
@@ -417,3 +418,25 @@ def test_versioned_changes_follow_a_long_chain(spark, scratch):
     got = order_changes.versioned_order_changes(spark, folder, out_dir=f"{scratch}/out")
     assert spark_rows(got) == rows(expected)
     assert current[1] == 300
+
+
+def test_delete_rows_against_a_row_by_row_model(spark):
+    # Made-up parents, children (one with a null reference) and delete requests,
+    # including repeats, an absent id and a referenced parent.
+    parents = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "id long, name string")
+    children = spark.createDataFrame([(10, 2), (11, None), (12, 2)], "cid long, parent long")
+    reqs = [(100, 1, 3), (101, 2, 2), (102, 3, 9), (103, 4, 3), (104, 5, 1), (105, 6, None)]
+    requests = spark.createDataFrame(reqs, "request_id long, seq long, target long")
+    remaining, decided = changes.delete_rows(parents, "id", requests, "target", "seq",
+                                             children=[(children, "parent")])
+    stored, referenced, done, expected = {1, 2, 3, 4}, {2}, set(), {}
+    for rid, _, target in sorted(reqs, key=lambda r: r[1]):
+        if target not in stored or target in done:
+            expected[rid] = 404
+        elif target in referenced:
+            expected[rid] = 409
+        else:
+            expected[rid] = 204
+            done.add(target)
+    assert {r.request_id: r.outcome for r in decided.collect()} == expected
+    assert sorted(r.id for r in remaining.collect()) == sorted(stored - done)
