@@ -11,7 +11,7 @@ all pairs:
 3. Each shingle's most central group is compared with the others that hold it.
    That is linear, and joins nearly all of a large family of copies at once.
 4. What remains are group pairs that share a shingle but are not yet connected.
-   They pass a size and a position filter, expand to their members, and are
+   They pass size, position and prefix filters, expand to their members, and are
    compared exactly. Pairs inside one component cannot change the result and are
    never formed.
 
@@ -121,9 +121,22 @@ def _could_link(percent: int, a: str, b: str) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (shared * (100 + percent) >= (n + m) * percent)
 
 
+def _alike_in_prefix(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose prefixes hold enough common shingles for a link.
+
+    All shingles that two sets share up to the end of one prefix are in both
+    prefixes. What follows adds at most the rest of that set.
+    """
+    held = texts.where("doc_id is not null").select("doc_id", "n_shingles", "prefix")
+    both = (pairs.distinct().join(held.toDF("a", "size_a", "prefix_a"), "a")
+            .join(held.toDF("b", "size_b", "prefix_b"), "b"))
+    rest = F.greatest(F.col("size_a") - F.size("prefix_a"), F.col("size_b") - F.size("prefix_b"))
+    common = F.size(F.array_intersect("prefix_a", "prefix_b")) + rest
+    return both.where(common * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) of text ids whose whole sets are alike enough."""
-    pairs = scratch.store(pairs.distinct(), "pairs")
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1  # the bitmap functions count from 1
     chunks = (pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot.alias("slot"))
               .groupBy(F.bitmap_bucket_number("slot").alias("chunk"))
@@ -178,9 +191,12 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
         shared = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
         entries = scratch.store(entries.join(shared.select("shingle"), "shingle"), "entries")
 
-        links = _verified(_central_pairs(entries, members, percent), docs, width, percent, scratch)
+        pairs = scratch.store(_alike_in_prefix(_central_pairs(entries, members, percent), texts, percent), "pairs")
+        links = _verified(pairs, docs, width, percent, scratch)
         found = scratch.store(connected_components(links, scratch), "components")
-        more = _verified(_open_pairs(entries, members, found, percent), docs, width, percent, scratch)
+        left = _open_pairs(entries, members, found, percent).join(pairs, ["a", "b"], "left_anti")
+        left = scratch.store(_alike_in_prefix(left, texts, percent), "pairs")
+        more = _verified(left, docs, width, percent, scratch)
         if not more.isEmpty():
             found = connected_components(found.toDF("a", "b").union(more), scratch)
 
@@ -197,7 +213,7 @@ def _central_pairs(entries: DataFrame, members: DataFrame, percent: int) -> Data
     centre = sized.groupBy("shingle", "size").agg(F.min(F.struct("place", "head", "n_shingles")).alias("centre"))
     pairs = sized.alias("x").join(centre.select("shingle", "size", "centre.*").alias("c"), ["shingle", "size"])
     pairs = pairs.where((F.col("x.head") != F.col("c.head")) & _could_link(percent, "x", "c"))
-    return pairs.select(F.col("c.head").alias("a"), F.col("x.head").alias("b")).union(
+    return pairs.select(F.least("c.head", "x.head").alias("a"), F.greatest("c.head", "x.head").alias("b")).union(
         members.where("head <> node").select("head", "node"))
 
 
