@@ -29,7 +29,7 @@ from tessera.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space inside pieces
 UNIGRAM, BPE = 1, 2
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 400_000
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
