@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 # Valid JSON text is an object exactly when its first non-white-space
 # character (JSON white space: space, tab, line feed, carriage return) is '{'.
-OBJECT_TEXT = r"^[ \t\n\r]*\{"
+OBJECT_TEXT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
 
 
 def _path(name: str) -> str:
@@ -35,8 +35,7 @@ def parse_object(payload: Column) -> Column:
 
 def is_object(payload: Column, variant: Column) -> Column:
     """True when the payload text parsed (``variant`` not null) and is a JSON
-    object. Reads the first characters of the text instead of walking the
-    parsed value."""
+    object: the text begins and ends with its braces."""
     return F.coalesce(variant.isNotNull() & payload.rlike(OBJECT_TEXT), F.lit(False))
 
 

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, functions as F
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def literal(value) -> Column:
+    """``value`` as a literal; a date-time without zone keeps its digits whatever zone the driver runs in."""
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a TIMESTAMP_NTZ value."""
     return F.timestamp_diff("MICROSECOND", F.expr(EPOCH), ts)

@@ -26,6 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.functions.ordered import dense_ids, flag_first, previous_non_null
+from tessera.functions.time import literal
 from tessera.spec import Field, Spec
 
 # Rounds allowed to resolve interdependent outcomes before giving up.
@@ -42,7 +43,7 @@ def apply_defaults(df: DataFrame, spec: Spec) -> DataFrame:
     for c in df.columns:
         f = next((x for x in spec.fields if x.name == c), None)
         if f is not None and f.default is not None:
-            out.append(F.coalesce(F.col(c), F.lit(f.default).cast(f.spark_type)).alias(c))
+            out.append(F.coalesce(F.col(c), literal(f.default).cast(f.spark_type)).alias(c))
         else:
             out.append(F.col(c))
     return df.select(*out)
@@ -52,7 +53,7 @@ def stamp_audit(df: DataFrame, spec: Spec, at: dt.datetime, changed: Column | No
                 created: Column | None = None) -> DataFrame:
     """Set the creation time on created rows and the update time on changed
     rows to ``at``; the time is an argument, so reruns agree."""
-    at_lit = F.lit(at).cast("timestamp_ntz")
+    at_lit = literal(at)
     cols = {}
     if spec.created and created is not None:
         cols[spec.created] = F.when(created, at_lit).otherwise(F.col(spec.created))
@@ -128,7 +129,7 @@ def fold_changes(stored: DataFrame, accepted: DataFrame, key: str, target: str,
         elif c == version:
             cols.append((F.col(c) + bump).cast("long").alias(c))
         elif updated and c == updated:
-            cols.append(F.when(bump > 0, F.lit(at).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c))
+            cols.append(F.when(bump > 0, literal(at)).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     return out.select(*cols)
@@ -143,7 +144,7 @@ def evolve_table(df: DataFrame, new_fields: Sequence[Field]) -> DataFrame:
     for f in new_fields:
         if f.name in present:
             continue
-        value = F.lit(f.default) if f.default is not None else F.lit(None)
+        value = literal(f.default) if f.default is not None else F.lit(None)
         adds[f.name] = value.cast(f.spark_type)
     return df.withColumns(adds) if adds else df
 

@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tessera.functions.text import DATE_SHAPE, DATETIME_SHAPE, DECIMAL_SHAPE, INTEGER_SHAPE, VISIBLE_CHAR
+from tessera.functions.time import literal
 from tessera.spec import Field, Spec
 
 MAX_PAGE_SIZE = 100
@@ -120,7 +121,7 @@ def equality_condition(spec: Spec, params: Mapping[str, str]) -> Column:
         elif f.type.startswith("decimal"):
             lit = F.lit(value).cast(f"decimal(38,{max(-value.as_tuple().exponent, 0)})")
         else:
-            lit = F.lit(value)
+            lit = literal(value)
         cond = cond & (F.col(f.name) == lit)
     return cond
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tessera.functions.ordered import rank_distinct
-from tessera.functions.time import epoch_minute, from_epoch_minute, window_start
+from tessera.functions.time import epoch_minute, from_epoch_minute, literal, window_start
 
 __all__ = ["window_start"]
 
@@ -168,7 +168,7 @@ def recent_logs(df: DataFrame, service_col: str, service: str, ts: str, as_of, l
     ``limit``, numbered from 1. The range is a literal, pushed to the scan."""
     import datetime as dt
     lo = as_of - dt.timedelta(seconds=lookback_seconds)
-    d = df.where((F.col(service_col) == service) & (F.col(ts) > F.lit(lo)) & (F.col(ts) <= F.lit(as_of)))
+    d = df.where((F.col(service_col) == service) & (F.col(ts) > literal(lo)) & (F.col(ts) <= literal(as_of)))
     d = d.dropDuplicates([order_key])
     order = [F.col(ts).desc(), F.col(order_key).desc()]
     top = d.orderBy(*order).limit(limit)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.ordered import flag_first
 from tessera.functions.text import is_blank
+from tessera.functions.time import literal
 from tessera.operators import changes
 from tessera.operators.quality import classify_outcomes, error_map
 from tessera.plans import order_changes
@@ -40,7 +41,7 @@ def _stored_email(df: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _new_accounts(created: DataFrame, at: dt.datetime) -> DataFrame:
-    at_lit = F.lit(at).cast("timestamp_ntz")
+    at_lit = literal(at)
     return created.select(F.col("account_id").cast("long"), "name", "email", at_lit.alias("created_at"),
                           at_lit.alias("updated_at"), F.lit(0).cast("long").alias("version"))
 
@@ -151,7 +152,7 @@ def idempotent_account_creates(spark: SparkSession, tables_dir: str, out_dir: st
     accounts.unionByName(_new_accounts(created, at)).write.parquet(f"{out}/accounts")
     ledger.unionByName(created.where(F.col("idempotency_key").isNotNull()).select(
         "idempotency_key", F.lit("account").alias("resource_type"), F.col("account_id").alias("resource_id"),
-        F.lit(at).cast("timestamp_ntz").alias("created_at"))).write.parquet(f"{out}/idempotency_ledger")
+        literal(at).alias("created_at"))).write.parquet(f"{out}/idempotency_ledger")
     return result.select("request_id", "outcome", "account_id")
 
 

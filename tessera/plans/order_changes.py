@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.functions.ordered import previous_non_null
 from tessera.functions.text import DECIMAL_SHAPE, fits_precision, is_blank, parse_bigint, round_decimal
+from tessera.functions.time import literal
 from tessera.operators import changes
 from tessera.operators.conform import conform_types
 from tessera.operators.quality import classify_outcomes
@@ -71,7 +72,7 @@ def _write(df: DataFrame, path: str) -> DataFrame:
 
 
 def _new_rows(accepted: DataFrame, at: dt.datetime) -> DataFrame:
-    at_lit = F.lit(at).cast("timestamp_ntz")
+    at_lit = literal(at)
     return accepted.select(
         F.col("order_id").cast("long"), F.col("__acct").alias("account_id"), F.col("__status").alias("status"),
         F.col("__total").alias("total"), at_lit.alias("created_at"), at_lit.alias("updated_at"),
@@ -211,7 +212,7 @@ def idempotent_order_creates(spark: SparkSession, tables_dir: str, out_dir: str
     orders.unionByName(_new_rows(created, at)).write.parquet(f"{out}/purchase_orders")
     ledger.unionByName(created.where(F.col("idempotency_key").isNotNull()).select(
         "idempotency_key", F.lit("purchase_order").alias("resource_type"),
-        F.col("order_id").alias("resource_id"), F.lit(at).cast("timestamp_ntz").alias("created_at"))
+        F.col("order_id").alias("resource_id"), literal(at).alias("created_at"))
     ).write.parquet(f"{out}/idempotency_ledger")
     return result.select("request_id", "outcome", "order_id")
 

@@ -104,9 +104,7 @@ def stream_idempotent_creates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_quota_stream(spark: SparkSession, source: str, out: str, name: str | None = "request_log",
                      max_files: int | None = None) -> DataFrame:
-    """Stream job: a quota verdict per distinct request. The log is read in
-    request_id order; repeated rows share their client and are dropped by
-    that client's state, so no stream-wide de-duplication state is kept."""
+    """Stream job: a quota verdict per distinct request of the log."""
     log = io.table_stream(spark, source, name, max_files).select("request_id", "client_id", "ts")
     verdicts = jobs.stream_rate_limit(log, "client_id", "ts", "request_id")
     io.run_to_end(verdicts.select("request_id", "client_id", "minute", "verdict"), f"{out}/results",

@@ -56,13 +56,13 @@ def stream_idempotent(requests: DataFrame, key: str, scope: str, order: str, max
 
 
 def stream_rate_limit(requests: DataFrame, client: str, ts: str, order: str, limit: int = 120) -> DataFrame:
-    """A quota verdict per distinct request of a stream read in ``order``:
-    per client, a current minute, a count and the last ``order`` value
-    charged, which also drops repeated rows
-    (see :func:`tessera.streaming.state.minute_quota`)."""
-    d = requests.withColumn("minute", epoch_minute(F.col(ts)))
+    """A quota verdict per distinct request: the state holds a current minute and
+    a count per client (see :func:`tessera.streaming.state.minute_quota`), and the
+    ids seen, so that repeated rows are dropped in whatever order they arrive.
+    Requests are charged in ``order`` within a micro-batch."""
+    d = requests.dropDuplicates([order]).withColumn("minute", epoch_minute(F.col(ts)))
     schema = T.StructType([*d.schema.fields, T.StructField("verdict", T.StringType())])
     return d.groupBy(client).applyInPandasWithState(
         st.minute_quota(limit, order, "minute"), outputStructType=schema,
-        stateStructType="minute long, count long, last long", outputMode="append",
+        stateStructType="minute long, count long", outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout)

@@ -52,27 +52,19 @@ def first_per_key(order: str):
 
 
 def minute_quota(limit: int, order: str, minute: str):
-    """State: (current minute, count, last order value charged). Rows in
+    """State: (current minute, count). Rows in
     ``order``: a later minute becomes current and restarts the count at 1,
     an earlier one is charged to the current minute; counts 1..limit pass,
-    later ones are rejected.
-
-    The stream arrives in ``order``, so a repeated row has an order value
-    not above the last one charged: repeats are dropped here, and the state
-    stays one row per client however many requests pass."""
+    later ones are rejected. Repeated rows must be gone already."""
 
     def fn(key, chunks, state):
         pdf = _frame(chunks)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(order, kind="stable").drop_duplicates(subset=[order]).reset_index(drop=True)
-        if state.exists:
-            cur0, count0, last0 = (int(v) for v in state.get)
-            pdf = pdf[pdf[order].to_numpy(dtype="int64") > last0].reset_index(drop=True)
-            if pdf.empty:
-                return
+        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
         m = pdf[minute].to_numpy(dtype="int64")
         if state.exists:
+            cur0, count0 = (int(v) for v in state.get)
             cur = np.maximum.accumulate(np.maximum(m, cur0))
         else:
             cur0, count0 = None, 0
@@ -83,7 +75,7 @@ def minute_quota(limit: int, order: str, minute: str):
         count = np.arange(len(m)) - starts[run_id] + 1
         if cur0 is not None:
             count = np.where(cur == cur0, count + count0, count)
-        state.update((int(cur[-1]), int(count[-1]), int(pdf[order].iloc[-1])))
+        state.update((int(cur[-1]), int(count[-1])))
         yield pdf.assign(**{minute: cur, "verdict": np.where(count <= limit, "pass", "reject")})
 
     return fn
