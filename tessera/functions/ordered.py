@@ -18,10 +18,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 # Rows of one key that share a chunk are handled by one task; chunks span
 # this many values of the ordering column.
 DEFAULT_CHUNK_WIDTH = 1 << 16
-# Upper bound on the number of chunks of a global order, which keeps the
-# broadcast table of chunk offsets small whatever the input size.
-MAX_GLOBAL_CHUNKS = 1 << 16
-
 
 # Chunk of rows whose ordering value is null; they sort first, as in the window.
 _NULL_CHUNK = -(1 << 63)
@@ -104,18 +100,6 @@ def previous_non_null(df: DataFrame, keys: Sequence[str], order: str,
         *[F.coalesce(F.col(f"__in_{c}"), F.col(f"__carry_{c}")).alias(f"{prefix}{c}") for c in cols])
 
 
-def last_by_order(df: DataFrame, keys: Sequence[str], order: str,
-                  cols: Sequence[str], non_null: bool = False) -> DataFrame:
-    """One row per key with each column's value at the largest ``order``
-    (only among non-null values when ``non_null``). A partial aggregation, so
-    a hot key is combined map-side."""
-    aggs = []
-    for c in cols:
-        ordering = F.when(F.col(c).isNotNull(), F.col(order)) if non_null else F.col(order)
-        aggs.append(F.max_by(c, ordering).alias(c))
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def flag_first(df: DataFrame, keys: Sequence[str], order: str, alias: str) -> DataFrame:
     """Add boolean ``alias``: the row has the smallest ``order`` of its key.
 
@@ -133,40 +117,26 @@ def flag_first(df: DataFrame, keys: Sequence[str], order: str, alias: str) -> Da
     return out.withColumn(alias, F.coalesce(F.col("__is_first"), ~not_null)).drop("__is_first")
 
 
-def dense_ids(df: DataFrame, order: str, start: int, alias: str,
-              max_chunks: int = MAX_GLOBAL_CHUNKS) -> DataFrame:
+def dense_ids(df: DataFrame, order: str, start: int, alias: str) -> DataFrame:
     """Add ``alias`` = start + k - 1 for the row with the k-th smallest
-    ``order`` (unique). Rows are numbered within ranges of ``order`` in
-    parallel; the ranges' row counts, at most ``max_chunks`` rows, give each
-    range its offset through a broadcast join."""
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return df.withColumn(alias, F.lit(None).cast("long"))
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // max_chunks))
-    ck = "__chunk"
-    d = df.withColumn(ck, F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
-    counts = d.groupBy(ck).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        ck, F.coalesce(F.sum("__n").over(Window.orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).alias("__before"))
-    d = d.withColumn("__rn", F.row_number().over(Window.partitionBy(ck).orderBy(order)))
-    out = d.join(F.broadcast(offsets), on=ck, how="inner")
-    return out.withColumn(alias, (F.lit(start) + F.col("__before") + F.col("__rn") - 1).cast("long")
-                          ).drop(ck, "__before", "__rn")
+    ``order`` (unique), numbered as in :func:`global_positions`."""
+    numbered = global_positions(df, [F.col(order)], alias)
+    return numbered.withColumn(alias, F.col(alias) + F.lit(start - 1).cast("long"))
 
 
 def global_positions(df: DataFrame, order: Sequence[Column], alias: str) -> DataFrame:
     """Add ``alias`` = 1..n following a total order, without a single-task window.
 
-    Rows are range-partitioned and sorted on ``order``; each row's index
-    within its range comes from ``monotonically_increasing_id`` (partition
-    index in the upper bits), and a broadcast table of per-range counts, at
-    most one row per partition, supplies the offsets. ``order`` must end in a
+    Rows are range-partitioned by sampled row counts and sorted on ``order``;
+    each row's index within its range comes from
+    ``monotonically_increasing_id`` (partition index in the upper bits), and a
+    broadcast table of per-range counts, at most one row per partition,
+    supplies the offsets. The ranges are stored before they are counted: a
+    second pass over ``df`` could draw other borders. ``order`` must end in a
     unique column so that reruns number rows alike."""
     order = list(order)
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = ranged.withColumn("__mid", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("__mid", F.monotonically_increasing_id()).checkpoint()
     ranged = ranged.withColumn("__part", F.shiftrightunsigned("__mid", 33)).withColumn(
         "__local", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

@@ -29,13 +29,6 @@ from tessera.functions.ordered import dense_ids, flag_first, previous_non_null
 from tessera.functions.time import literal
 from tessera.spec import Field, Spec
 
-# Rounds allowed to resolve interdependent outcomes before giving up.
-MAX_ROUNDS = 256
-
-
-class RoundLimitExceeded(RuntimeError):
-    """Interdependent outcomes did not settle within the round limit."""
-
 
 def apply_defaults(df: DataFrame, spec: Spec) -> DataFrame:
     """Nulls in columns with a declared default take that default (insert semantics)."""

@@ -22,8 +22,6 @@ __all__ = ["window_start"]
 LATENCY_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0, 10.0)
 DEFAULT_QUOTA = 120
 API_PREFIX = "/api/"
-# Rules tables above this many rows are joined by method instead of broadcast.
-MAX_BROADCAST_RULES = 100_000
 
 
 def dedup_within(df: DataFrame, cluster: Sequence[Column | str], key: Sequence[str]) -> DataFrame:

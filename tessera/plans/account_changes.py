@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.ordered import flag_first
-from tessera.functions.text import is_blank
+from tessera.functions.text import is_blank, parse_bigint
 from tessera.functions.time import literal
 from tessera.operators import changes
 from tessera.operators.quality import classify_outcomes, error_map
@@ -19,6 +19,8 @@ from tessera.session import run_dir
 from tessera.tables import read_table
 
 ACCOUNT_FIELDS = ["name", "email"]
+# An id that no account has: ids count up from 1.
+NO_ACCOUNT = "-1"
 
 
 def account_requests(spark: SparkSession, tables_dir: str, ops: list[str]) -> DataFrame:
@@ -78,17 +80,37 @@ def create_accounts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return write_account_creates(decided, accounts, out, at).select("request_id", "outcome", "account_id")
 
 
+def _settled_creations(contest: DataFrame) -> DataFrame:
+    """The requests (request_id, seq, idempotency_key) that create an account,
+    out of those with a free email and a free key."""
+    found = f"{run_dir(contest.sparkSession, 'account-claims')}/created"
+    contest = changes.checkpointed(contest.select("request_id", "seq", "idempotency_key", "email"))
+    schema = contest.drop("email").schema
+    contest.limit(0).drop("email").write.parquet(found)
+    while not contest.isEmpty():
+        f = flag_first(contest, ["email"], "seq", "__fe")
+        f = changes.checkpointed(flag_first(f, ["idempotency_key"], "seq", "__fk"))
+        wins = F.col("__fe") & F.col("__fk")
+        created = f.where(wins)
+        created.select(*schema.names).write.mode("append").parquet(found)
+        contest = changes.checkpointed(
+            f.where(~wins).drop("__fe", "__fk").join(created.select("email"), "email", "left_anti")
+            .join(created.select("idempotency_key"), "idempotency_key", "left_anti"))
+    return contest.sparkSession.read.schema(schema).parquet(found)
+
+
 def idempotent_account_creates(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                at: dt.datetime = RUN_AT) -> DataFrame:
     """Account creates at most once per idempotency key with unique emails,
     equal to applying the requests one at a time in seq order.
 
     Keys and emails interact (a request refused for its email leaves its key
-    free), so open requests are settled in rounds: a request first among the
-    open ones on both its email and its key is created unless its email is
-    taken; one first on its key whose email is taken is 409; later holders
-    of a created key replay it; later holders of a created email find it
-    taken."""
+    free), so creations are settled in rounds. A request whose email is taken
+    can never create and takes no part. Of the others, one that is first on
+    both its email and its key is created; later holders of either leave.
+    Every round settles at least the earliest open request. In the end a
+    request that was not created replays the account of its key if that came
+    before it, and is 409 otherwise."""
     accounts = read_table(spark, tables_dir, "accounts")
     ledger = read_table(spark, tables_dir, "idempotency_ledger")
     key = F.col("idempotency_key")
@@ -104,44 +126,15 @@ def idempotent_account_creates(spark: SparkSession, tables_dir: str, out_dir: st
         (F.col("__ledger_id").isNotNull() & F.col("__ledger_live"), 200),
         (F.col("__ledger_id").isNotNull(), 404)], 0)
     c = c.withColumn("__pre", pre)
-    open_rows = c.where(F.col("__pre") == 0).select("request_id", "seq", "idempotency_key", "email", "__taken")
-    open_rows = changes.checkpointed(open_rows)
-    decided_parts = []
-    for _ in range(changes.MAX_ROUNDS):
-        if open_rows.isEmpty():
-            break
-        f = flag_first(open_rows, ["email"], "seq", "__fe")
-        f = changes.checkpointed(flag_first(f, ["idempotency_key"], "seq", "__fk"))
-        created = f.where(F.col("__fe") & F.col("__fk") & ~F.col("__taken"))
-        refused = f.where(F.col("__fk") & F.col("__taken"))
-        decided_parts.append(created.select("request_id", F.lit(201).alias("outcome"),
-                                            F.lit(None).cast("long").alias("__claimer")))
-        decided_parts.append(refused.select("request_id", F.lit(409).alias("outcome"),
-                                            F.lit(None).cast("long").alias("__claimer")))
-        rest = f.where(~(F.col("__fk") & (F.col("__fe") | F.col("__taken"))))
-        claims = created.where(key.isNotNull()).select(
-            F.col("idempotency_key").alias("__ck"), F.col("request_id").alias("__claimer"))
-        rest = rest.join(claims, rest["idempotency_key"] == claims["__ck"], "left").drop("__ck")
-        decided_parts.append(rest.where(F.col("__claimer").isNotNull()).select(
-            "request_id", F.lit(200).alias("outcome"), "__claimer"))
-        taken = created.select(F.col("email").alias("__te")).withColumn("__now_taken", F.lit(True))
-        rest = rest.where(F.col("__claimer").isNull()).join(taken, rest["email"] == taken["__te"], "left")
-        open_rows = changes.checkpointed(rest.select(
-            "request_id", "seq", "idempotency_key", "email",
-            (F.col("__taken") | F.col("__now_taken").isNotNull()).alias("__taken")))
-    else:
-        raise changes.RoundLimitExceeded("idempotent account creates did not settle")
-    settled = decided_parts[0]
-    for part in decided_parts[1:]:
-        settled = settled.unionByName(part)
-    settled = changes.checkpointed(settled)
-    d = c.join(settled, "request_id", "left")
-    d = d.withColumn("outcome", F.when(F.col("__pre") != 0, F.col("__pre")).otherwise(F.col("outcome")))
-    ids = changes.assign_ids(d.where(F.col("outcome") == 201).select("request_id", "seq"), "seq",
-                             changes.next_id(accounts, "account_id"), "__new_id").select("request_id", "__new_id")
-    d = d.join(ids, "request_id", "left")
-    replay = ids.select(F.col("request_id").alias("__claimer"), F.col("__new_id").alias("__replay_id"))
-    d = d.join(replay, "__claimer", "left")
+    created = _settled_creations(c.where((F.col("__pre") == 0) & ~F.col("__taken")))
+    created = changes.assign_ids(created, "seq", changes.next_id(accounts, "account_id"), "__new_id")
+    replay = created.where(key.isNotNull()).select(
+        F.col("idempotency_key").alias("__rkey"), F.col("seq").alias("__rseq"), F.col("__new_id").alias("__replay_id"))
+    d = c.join(created.select("request_id", "__new_id"), "request_id", "left")
+    d = d.join(replay, (d["idempotency_key"] == replay["__rkey"]) & (d["seq"] > replay["__rseq"]), "left")
+    d = d.withColumn("outcome", classify_outcomes([
+        (F.col("__pre") == 400, 400), (F.col("__pre") == 404, 404), (F.col("__pre") == 200, 200),
+        (F.col("__new_id").isNotNull(), 201), (F.col("__replay_id").isNotNull(), 200)], 409))
     account_id = (F.when(F.col("outcome") == 201, F.col("__new_id"))
                   .when((F.col("outcome") == 200) & F.col("__ledger_id").isNotNull(), F.col("__ledger_id"))
                   .when(F.col("outcome") == 200, F.col("__replay_id")))
@@ -226,19 +219,29 @@ FROM e
 
 def load_accounts_with_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                               at: dt.datetime = RUN_AT) -> DataFrame:
-    """Load the account and order create batches together, parents first:
-    accounts are created, then orders are judged against the accounts table
-    that includes the new ones, so orders naming an account that was
-    refused find no parent (404)."""
+    """Load the account and order create batches together, parents first.
+
+    An order names a stored account by ``account_id``, or one of the same batch
+    by ``parent_request_id``, the request that creates it; a table without that
+    column holds orders of stored accounts only. Orders of a refused account
+    find no parent (404), and so does an ``account_id`` that was not stored
+    before, even if a new account happens to get that id."""
     accounts = read_table(spark, tables_dir, "accounts")
     orders = read_table(spark, tables_dir, "purchase_orders")
+    first_new = changes.next_id(accounts, "account_id")
     out = out_dir or run_dir(spark, "load-accounts-orders")
     acc = write_account_creates(
         decide_account_creates(account_requests(spark, tables_dir, ["create"]), accounts), accounts,
         f"{out}/account_batch", at)
     new_accounts = spark.read.parquet(f"{out}/account_batch/accounts")
-    decided = order_changes.decide_order_creates(
-        order_changes.order_requests(spark, tables_dir, ["create"]), orders, new_accounts)
+    reqs = order_changes.order_requests(spark, tables_dir, ["create"])
+    named = F.when(parse_bigint(F.col("account_id")) >= first_new, F.lit(NO_ACCOUNT)).otherwise(F.col("account_id"))
+    if "parent_request_id" in reqs.columns:
+        parents = acc.select(F.col("request_id").alias("parent_request_id"), F.col("account_id").alias("__parent"))
+        reqs = reqs.join(parents, "parent_request_id", "left")
+        named = F.when(F.col("parent_request_id").isNull(), named).otherwise(
+            F.coalesce(F.col("__parent").cast("string"), F.lit(NO_ACCOUNT)))
+    decided = order_changes.decide_order_creates(reqs.withColumn("account_id", named), orders, new_accounts)
     ords = order_changes.write_order_creates(decided, orders, f"{out}/order_batch", at)
     return (acc.select(F.lit("account").alias("resource_type"), "request_id", "outcome",
                        F.col("account_id").alias("id"))

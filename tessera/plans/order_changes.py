@@ -337,16 +337,12 @@ def _version_chain(eligible: DataFrame) -> DataFrame:
     on_chain = changes.checkpointed(
         live.where(F.col("__ev") == F.col("__v0")).groupBy("target_id")
         .agg(F.min_by("request_id", "seq").alias("request_id")).select("request_id"))
-    for _ in range(changes.MAX_ROUNDS):
-        if jump.isEmpty():
-            break
+    while not jump.isEmpty():
         reached = on_chain.join(jump, "request_id").select(F.col("__to").alias("request_id"))
         on_chain = changes.checkpointed(on_chain.unionByName(reached).distinct())
         further = jump.alias("a").join(jump.alias("b"), F.col("a.__to") == F.col("b.request_id")).select(
             F.col("a.request_id").alias("request_id"), F.col("b.__to").alias("__to"))
         jump = changes.checkpointed(further)
-    else:
-        raise changes.RoundLimitExceeded("versioned changes did not settle")
     return on_chain.withColumn("__won", F.lit(True))
 
 
@@ -354,9 +350,10 @@ def apply_change_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      at: dt.datetime = RUN_AT) -> DataFrame:
     """Fold the purchase order change log into the final table and one
     outcome per request. Creates are judged as in create_purchase_orders and
-    get new ids; replaces, patches and deletes address rows stored before
-    the batch: the first delete of a row is 204 and anything after it 404;
-    changes before it are judged and folded as replaces and patches."""
+    get new ids; replaces, patches and deletes address rows that are stored or
+    that the log created before them: the first delete of a row is 204 and
+    anything after it 404; changes before it are judged and folded as replaces
+    and patches."""
     orders = read_table(spark, tables_dir, "purchase_orders")
     accounts = read_table(spark, tables_dir, "accounts")
     reqs = order_requests(spark, tables_dir, ["create", "replace", "patch", "delete"])
@@ -365,11 +362,14 @@ def apply_change_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
         [(F.col("__bad400"), 400), (~F.col("__acct_ok"), 404), (F.col("__total_bad"), 409)], 201)))
     ids = changes.assign_ids(creates.where(F.col("outcome") == 201).select("request_id", "seq"), "seq",
                              changes.next_id(orders, "order_id"), "order_id").select("request_id", "order_id")
-    creates = creates.join(ids, "request_id", "left")
+    creates = changes.checkpointed(creates.join(ids, "request_id", "left"))
 
     updates = reqs.where(F.col("op") != "create")
     u = with_order_payload(updates, partial=F.col("op") == "patch")
-    u = changes.exists_flag(u, "target_id", orders, "order_id", "__target_ok", unique=True)
+    known = orders.select(F.col("order_id").alias("target_id"), F.lit(-1).cast("long").alias("__since")).unionByName(
+        creates.where(F.col("outcome") == 201).select(F.col("order_id").alias("target_id"), F.col("seq").alias("__since")))
+    u = u.join(known, "target_id", "left").withColumn(
+        "__target_ok", F.coalesce((F.col("__since") == -1) | (F.col("seq") > F.col("__since")), F.lit(False)))
     u = changes.exists_flag(u, "__acct", accounts, "account_id", "__acct_ok", unique=True)
     u = u.withColumn("__acct_missing", F.col("__acct").isNotNull() & ~F.col("__acct_ok")
                      | (F.col("op") == "replace") & F.col("__acct").isNull())
@@ -393,7 +393,7 @@ def apply_change_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     applied = result.where(F.col("outcome") == 200).select(
         "target_id", "seq", F.col("__acct").alias("account_id"), F.col("__status").alias("status"),
         F.col("__total").alias("total"))
-    folded = changes.fold_changes(orders, applied, "order_id", "target_id", "seq", ORDER_FIELDS, at)
-    folded.join(deleted, "order_id", "left_anti").unionByName(
-        _new_rows(result.where(F.col("outcome") == 201), at)).write.parquet(f"{out}/purchase_orders")
+    rows = orders.unionByName(_new_rows(result.where(F.col("outcome") == 201), at))
+    changes.fold_changes(rows, applied, "order_id", "target_id", "seq", ORDER_FIELDS, at).join(
+        deleted, "order_id", "left_anti").write.parquet(f"{out}/purchase_orders")
     return result.select("request_id", "seq", "op", "target_id", "outcome", "order_id")

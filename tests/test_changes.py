@@ -8,8 +8,9 @@ import os
 import re
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
+from tessera.functions.ordered import dense_ids
 from tessera.operators import changes
 from tessera.plans import account_changes, order_changes
 from tests.helpers import rows, spark_rows
@@ -225,6 +226,81 @@ def test_idempotent_accounts_where_keys_and_emails_interact(spark, scratch):
                         (6, 409, None), (7, 201, 13), (8, 400, None), (9, 201, 14)])
 
 
+REQUESTS = ("request_id long, seq long, op string, target_id long, idempotency_key string, expected_version long, "
+            "name string, email string, account_id string, status string, total string, resource_type string")
+
+
+def _made_up_tables(spark, folder, requests, schema=REQUESTS):
+    """The given requests, one stored account (10, old@x), one order of it (5) and an empty ledger."""
+    ts = dt.datetime(2026, 1, 1)
+    audit = "created_at timestamp_ntz, updated_at timestamp_ntz, version long"
+    spark.createDataFrame(requests, schema).write.parquet(f"{folder}/change_requests.parquet")
+    spark.createDataFrame([(10, "Old", "old@x", ts, None, 0)], f"account_id long, name string, email string, {audit}"
+                          ).write.parquet(f"{folder}/accounts.parquet")
+    spark.createDataFrame([(5, 10, "PAGADO", D(3), ts, None, 0)],
+                          f"order_id long, account_id long, status string, total decimal(12,2), {audit}"
+                          ).write.parquet(f"{folder}/purchase_orders.parquet")
+    spark.createDataFrame([], "idempotency_key string, resource_type string, resource_id long, created_at timestamp_ntz"
+                          ).write.parquet(f"{folder}/idempotency_ledger.parquet")
+
+
+def test_many_retries_of_a_refused_create_settle(spark, scratch):
+    # Made-up requests: the same key is tried 600 times with a taken email, then once with a free one, then again.
+    emails = ["old@x"] * 600 + ["new@x", "old@x", "new@x"]
+    _made_up_tables(spark, f"{scratch}/tables", [
+        (i, i, "create", None, "k", None, "A", email, None, None, None, "account") for i, email in enumerate(emails)])
+    got = spark_rows(account_changes.idempotent_account_creates(spark, f"{scratch}/tables", out_dir=f"{scratch}/out"))
+    assert got == rows([(i, 409, None) for i in range(600)] + [(600, 201, 11), (601, 200, 11), (602, 200, 11)])
+    stored = spark.read.parquet(f"{scratch}/out/accounts").select("account_id", "email")
+    assert spark_rows(stored) == rows([(10, "old@x"), (11, "new@x")])
+    ledger = spark.read.parquet(f"{scratch}/out/idempotency_ledger")
+    assert spark_rows(ledger) == rows([("k", "account", 11, AT)])
+
+
+def test_orders_load_with_the_accounts_of_their_batch(spark, scratch):
+    # Made-up batch: order 4 belongs to the new account of request 1, order 5 to the refused one of request 2,
+    # order 6 names an id that is only given out in this run, order 7 a stored account.
+    def order(i, account, parent):
+        return (i, i, "create", None, None, None, None, None, account, "PAGADO", "2", "purchase_order", parent)
+
+    _made_up_tables(spark, f"{scratch}/tables", [
+        (1, 1, "create", None, None, None, "A", "a@x", None, None, None, "account", None),
+        (2, 2, "create", None, None, None, "B", "old@x", None, None, None, "account", None),
+        order(4, None, 1), order(5, None, 2), order(6, "11", None), order(7, "10", None)],
+        REQUESTS + ", parent_request_id long")
+    got = account_changes.load_accounts_with_orders(spark, f"{scratch}/tables", out_dir=f"{scratch}/out")
+    assert spark_rows(got.select("request_id", "outcome", "id")) == rows(
+        [(1, 201, 11), (2, 409, None), (4, 201, 6), (5, 404, None), (6, 404, None), (7, 201, 7)])
+    stored = spark.read.parquet(f"{scratch}/out/order_batch/purchase_orders").select("order_id", "account_id")
+    assert spark_rows(stored) == rows([(5, 10), (6, 11), (7, 10)])
+
+
+def test_change_log_changes_rows_that_it_created(spark, scratch):
+    # Made-up log: order 6 is addressed before and after its creation, then deleted.
+    def step(i, op, target, status):
+        payload = ("10", status, "2") if op == "create" else (None, status, None)
+        return (i, i, op, target, None, None, None, None, *payload, "purchase_order")
+
+    _made_up_tables(spark, f"{scratch}/tables", [
+        step(1, "patch", 6, "PAGADO"), step(2, "create", None, "PAGADO"), step(3, "patch", 6, "ENVIADO"),
+        step(4, "create", None, "PAGADO"), step(5, "patch", 7, "ENVIADO"), step(6, "delete", 6, None),
+        step(7, "patch", 6, "PAGADO")])
+    got = order_changes.apply_change_log(spark, f"{scratch}/tables", out_dir=f"{scratch}/out")
+    assert spark_rows(got.select("request_id", "outcome")) == rows(
+        [(1, 404), (2, 201), (3, 200), (4, 201), (5, 200), (6, 204), (7, 404)])
+    stored = spark.read.parquet(f"{scratch}/out/purchase_orders").select("order_id", "status", "version")
+    assert spark_rows(stored) == rows([(5, "PAGADO", 0), (7, "ENVIADO", 1)])
+
+
+def test_positions_with_further_columns_and_outliers(spark):
+    df = spark.range(0, 300_000, numPartitions=7).select(
+        F.when(F.col("id") == 5, 1 << 60).otherwise(F.col("id") * 7919 % 300_007).alias("seq"),
+        F.sha2(F.col("id").cast("string"), 256).alias("more"))
+    numbered = dense_ids(df, "seq", 11, "n").withColumn("before", F.lag("seq").over(Window.orderBy("n")))
+    assert numbered.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first()[:] == (11, 300_010, 300_000)
+    assert numbered.where("before >= seq").isEmpty()
+
+
 def _apply_order_updates(duck, ops, partial_for_patch=True):
     accounts = set(_accounts(duck))
     orders = _orders(duck)
@@ -328,11 +404,9 @@ def test_account_updates(spark, tables, duck, scratch, op, job):
 def test_change_log_fold(spark, tables, duck, scratch):
     accounts = set(_accounts(duck))
     orders = _orders(duck)
-    before = set(orders)
     next_id = max(orders) + 1
     deleted = set()
     expected = []
-    created = {}
     for r in _requests(duck, "purchase_order", ["create", "replace", "patch", "delete"]):
         t, op = r["target_id"], r["op"]
         acct = _int_text(r["account_id"])
@@ -345,10 +419,10 @@ def test_change_log_fold(spark, tables, duck, scratch):
                 expected.append((r["request_id"], 409, None))
             else:
                 expected.append((r["request_id"], 201, next_id))
-                created[next_id] = [acct, r["status"], _stored(r["total"]), AT, AT, 0]
+                orders[next_id] = [acct, r["status"], _stored(r["total"]), AT, AT, 0]
                 next_id += 1
             continue
-        if t not in before or t in deleted:
+        if t not in orders or t in deleted:
             expected.append((r["request_id"], 404, None))
         elif op == "delete":
             expected.append((r["request_id"], 204, None))
@@ -370,7 +444,6 @@ def test_change_log_fold(spark, tables, duck, scratch):
     got = order_changes.apply_change_log(spark, tables, out_dir=scratch).select("request_id", "outcome", "order_id")
     assert spark_rows(got) == rows(expected)
     final = {k: v for k, v in orders.items() if k not in deleted}
-    final.update(created)
     assert _table_rows(spark, f"{scratch}/purchase_orders") == rows([(k, *v) for k, v in final.items()])
 
 
