@@ -15,9 +15,11 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -100,9 +102,12 @@ class ToxicLexicon:
         if not self.entries:
             return
         found = [(end - len(entry) + 1, end + 1, entry) for end, entry in self._automaton.iter(text)]
-        excused = [(start, end) for start, end, entry in found if entry in self.exceptions]
+        excused = sorted((start, end) for start, end, entry in found if entry in self.exceptions)
+        begins = [start for start, _ in excused]
+        reach = list(accumulate((end for _, end in excused), max))  # how far the phrases begun so far go
         for start, end, entry in found:
-            if entry in self.entries and not any(a <= start and end <= b for a, b in excused):
+            begun = bisect_right(begins, start)
+            if entry in self.entries and not (begun and reach[begun - 1] >= end):
                 yield start, end, entry
 
     def load(self, text: str) -> tuple[float, float]:
