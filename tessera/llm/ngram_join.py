@@ -185,11 +185,15 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
         members = scratch.store(copies.join(heads.where("nodes > 1"), ["prefix_key", "n_shingles"])
                                 .select("head", "node"), "members")
         groups = held.groupBy("prefix_key", "n_shingles").agg(
-            F.min("doc_id").alias("head"), F.any_value("prefix").alias("prefix"))
-        groups = scratch.store(groups.select("head", "n_shingles", "prefix"), "groups")
-        entries = groups.select("head", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
-        shared = entries.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-        entries = scratch.store(entries.join(shared.select("shingle"), "shingle"), "entries")
+            F.min("doc_id").alias("head"), F.any_value("prefix").alias("prefix"),
+            (F.min("set_key") != F.max("set_key")).alias("several"))
+        groups = scratch.store(groups.select("head", "n_shingles", "prefix", "several"), "groups")
+        entries = groups.select("head", "n_shingles", "several", F.posexplode("prefix").alias("place", "shingle"))
+        # The sets of one group meet at its first shingle, which no other group need hold.
+        shared = entries.groupBy("shingle").agg(
+            F.count("*").alias("holders"), F.max(F.col("several") & (F.col("place") == 0)).alias("meeting"))
+        shared = shared.where("holders > 1 or meeting").select("shingle")
+        entries = scratch.store(entries.drop("several").join(shared, "shingle"), "entries")
 
         pairs = scratch.store(_alike_in_prefix(_central_pairs(entries, members, percent), texts, percent), "pairs")
         links = _verified(pairs, docs, width, percent, scratch)

@@ -47,7 +47,10 @@ def test_ngram_join_equals_brute_force(spark):
         rows.append((i, " ".join(words)))
     rows += [(i, " ".join(f"w{pick.randrange(400)}" for _ in range(60))) for i in range(100, 130)]
     rows += [(200, rows[20][1]), (7, rows[20][1]), (7, rows[20][1])]
-    docs = spark.createDataFrame(rows, TEXTS).withColumn("component_id", F.lit("clash"))
+    for i in range(300, 390, 3):  # the last two of three texts are alike, the first has mostly the same rare shingles
+        words = [f"f{i}w{place}" for place in range(22)]
+        rows += [(i, " ".join(["x", *words[1:]])), (i + 1, " ".join([*words[:-1], "y"])), (i + 2, " ".join(words))]
+    docs =spark.createDataFrame(rows, TEXTS).withColumn("component_id", F.lit("clash"))
     for width, percent in ((3, 90), (5, 80)):
         got = ngram_join.ngram_jaccard_components(docs, width, percent).collect()
         want = _brute_components(rows, width, percent)
