@@ -14,9 +14,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     """(text, label) of at most ``per_class`` texts of each class, 0 and 1, picked by a hash of their id.
 
     ``labels`` holds doc_id and ``label``; rows with a null in either are left
-    out. The picked ids are few, so they are broadcast to one scan of ``docs``.
+    out, and so are ids that ``docs`` lacks, before any are picked. The picked ids are few, so they are broadcast to one scan of ``docs``.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     picked = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
               for value in (0, 1)]
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(

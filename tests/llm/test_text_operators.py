@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import (bit_sliced, components, mixing, ngram_join, order_minhash, page_text, preferences, quality,
-                         sentence_pieces, token_files, toxicity)
+from tessera.llm import (bit_sliced, components, labelled, mixing, ngram_join, order_minhash, page_text, preferences,
+                         quality, sentence_pieces, token_files, toxicity)
 from tessera.llm.storage import Scratch
 
 TEXTS = "doc_id long, text string"
@@ -50,7 +50,7 @@ def test_ngram_join_equals_brute_force(spark):
     for i in range(300, 390, 3):  # the last two of three texts are alike, the first has mostly the same rare shingles
         words = [f"f{i}w{place}" for place in range(22)]
         rows += [(i, " ".join(["x", *words[1:]])), (i + 1, " ".join([*words[:-1], "y"])), (i + 2, " ".join(words))]
-    docs =spark.createDataFrame(rows, TEXTS).withColumn("component_id", F.lit("clash"))
+    docs = spark.createDataFrame(rows, TEXTS).withColumn("component_id", F.lit("clash"))
     for width, percent in ((3, 90), (5, 80)):
         got = ngram_join.ngram_jaccard_components(docs, width, percent).collect()
         want = _brute_components(rows, width, percent)
@@ -116,6 +116,13 @@ def test_classifiers_on_held_out_texts(spark):
     assert toxicity.with_toxicity(odd, toxicity.fit_toxic_lexicon(docs, none)).first().score < 0.5
 
 
+def test_labelled_sample_is_picked_among_the_texts_at_hand(spark):
+    docs = spark.createDataFrame([(i, "text") for i in range(0, 2000, 100)], TEXTS)
+    labels = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 200 == 0).cast("int").alias("toxic"))
+    sample = labelled.labelled_sample(docs, labels, "toxic", 8)
+    assert {r.label: r["count"] for r in sample.groupBy("label").count().collect()} == {0: 8, 1: 8}
+
+
 def test_exception_phrases_do_not_count():
     lexicon = toxicity.ToxicLexicon({" nitwit ": 5.0}, {" nitwit lane "})
     assert lexicon.score("at nitwit lane") == lexicon.score("") < lexicon.score("a nitwit")
