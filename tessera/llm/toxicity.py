@@ -24,14 +24,14 @@ from itertools import accumulate
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm.labelled import fold, labelled_sample
 from tessera.llm.storage import small_arrow_batches
 from tessera.tables import read_table
 
 LABELLED_PER_CLASS = 4000
-MAX_ENTRIES = 20_000      # lexicon candidates kept in memory, most frequent first
+MAX_EXCEPTIONS = 20_000   # learned exception phrases kept in memory, most frequent first
 SHORTEST_STEM = 4
 MIN_EVIDENCE = 12.0       # log-likelihood ratio that an entry needs against chance
 MIN_ODDS = 8.0            # times as frequent in toxic texts as in others
@@ -123,17 +123,19 @@ class ToxicLexicon:
         return 1 / (1 + math.exp(-max(min(value, 500), -500)))
 
 
-def _choose_entries(toxic: dict[str, int], clean: dict[str, int], toxic_texts: int, clean_texts: int) -> dict[str, float]:
-    """The shortest beginnings that mark toxic texts, lengthened as long as they keep their texts."""
-    share = toxic_texts / max(toxic_texts + clean_texts, 1)
+def _telling(toxic_texts: int, clean_texts: int) -> Column:
+    """Whether a beginning held by ``toxic`` and ``clean`` of so many texts marks toxic ones."""
+    t, c, share = F.col("toxic"), F.col("clean"), toxic_texts / (toxic_texts + clean_texts)
+    evidence = t * F.log(t / ((t + c) * share)) + F.when(
+        c > 0, c * F.log(c / ((t + c) * max(1 - share, 1e-9)))).otherwise(0.0)
+    odds = ((t + 0.5) / (toxic_texts + 1)) / ((c + 0.5) / (clean_texts + 1))
+    return (evidence >= MIN_EVIDENCE) & (odds >= MIN_ODDS)
 
-    def odds(stem: str) -> float:
-        return ((toxic[stem] + 0.5) / (toxic_texts + 1)) / ((clean.get(stem, 0) + 0.5) / (clean_texts + 1))
 
-    def telling(stem: str) -> bool:
-        t, c = toxic[stem], clean.get(stem, 0)
-        evidence = t * math.log(t / ((t + c) * share)) + (c * math.log(c / ((t + c) * (1 - share))) if c else 0)
-        return evidence >= MIN_EVIDENCE and odds(stem) >= MIN_ODDS
+def _choose_entries(toxic: dict[str, int], clean: dict[str, int], toxic_texts: int, clean_texts: int) -> dict[str, float]:
+    """The shortest of some telling beginnings, lengthened as long as they keep their texts."""
+    def odds(stem: str) -> float:
+        return ((toxic[stem] + 0.5) / (toxic_texts + 1)) / ((clean[stem] + 0.5) / (clean_texts + 1))
 
     longer: dict[str, str] = {}
     for stem in toxic:
@@ -141,12 +143,10 @@ def _choose_entries(toxic: dict[str, int], clean: dict[str, int], toxic_texts: i
         if parent in toxic and toxic[stem] > toxic.get(longer.get(parent, ""), 0):
             longer[parent] = stem
     entries: dict[str, float] = {}
-    covered: set[str] = set()
+    shortest: set[str] = set()
     for stem in sorted(toxic, key=len):
-        if stem[:-1] in covered:
-            covered.add(stem)
-        elif telling(stem):
-            covered.add(stem)
+        if not any(stem[:end] in shortest for end in range(1, len(stem))):
+            shortest.add(stem)
             while stem in longer and toxic[longer[stem]] >= 0.95 * toxic[stem]:
                 stem = longer[stem]
             entries[stem] = math.log(odds(stem))
@@ -164,26 +164,26 @@ def fit_toxic_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     sample = labelled_sample(docs, labels, label, per_class)
     sizes = {row.label: row["count"] for row in sample.groupBy("label").count().collect()}
 
-    def counted(wanted: set[str] | None):
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen: Counter[str] = Counter()
-            for batch in batches:
-                for text in batch.column(0).to_pylist():
-                    stems = _stems(folded(text))
-                    seen.update(stems if wanted is None else stems & wanted)
+    toxic_texts, clean_texts = sizes.get(1, 0), sizes.get(0, 0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+        for batch in batches:
+            for text, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                seen[value].update(_stems(folded(text)))
+        for value, held in enumerate(seen):
+            texts, none = pa.array(list(held.values()), pa.int64()), pa.array(np.zeros(len(held), np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["stem", "texts"])
-        return count
-
-    def totals(value: int, wanted: set[str] | None, least: int) -> dict[str, int]:
-        rows = (sample.where(F.col("label") == value).select("text").mapInArrow(counted(wanted), "stem string, texts long")
-                .groupBy("stem").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least)
-                .orderBy(F.desc("texts"), "stem").limit(MAX_ENTRIES))
-        return {row.stem: row.texts for row in rows.collect()}
-
-    toxic = totals(1, None, max(3, sizes.get(1, 0) // 200))
-    clean = totals(0, set(toxic), 1)
-    lexicon = ToxicLexicon(_choose_entries(toxic, clean, sizes.get(1, 0), sizes.get(0, 0)))
+                [pa.array(list(held), pa.string()), *((texts, none) if value else (none, texts))], ["stem", "toxic", "clean"])
+
+    found = []
+    if toxic_texts:
+        counts = sample.mapInArrow(count, "stem string, toxic long, clean long").groupBy("stem").agg(
+            F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        found = counts.where(F.col("toxic") >= max(3, toxic_texts // 200)).where(
+            _telling(toxic_texts, clean_texts)).orderBy("stem").collect()
+    lexicon = ToxicLexicon(_choose_entries(
+        {row.stem: row.toxic for row in found}, {row.stem: row.clean for row in found}, toxic_texts, clean_texts))
     if lexicon.entries:
         share = sizes[1] / sum(sizes.values())
         lexicon = ToxicLexicon(_widely_used(sample, lexicon, min(share, 0.99)))
@@ -229,7 +229,7 @@ def _learned_exceptions(sample: DataFrame, lexicon: ToxicLexicon) -> set[str]:
     counts = (_surroundings(sample, lexicon).select(F.explode(phrases).alias("phrase"), "label").groupBy("phrase")
               .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
     return {f" {row.phrase.strip()} " for row in counts.where("clean >= 3 and clean > 4 * toxic").orderBy(
-        F.desc("clean"), "phrase").limit(MAX_ENTRIES).collect()}
+        F.desc("clean"), "phrase").limit(MAX_EXCEPTIONS).collect()}
 
 
 def _fitted_scale(sample: DataFrame, lexicon: ToxicLexicon) -> tuple[float, float, float]:

@@ -123,6 +123,19 @@ def test_labelled_sample_is_picked_among_the_texts_at_hand(spark):
     assert {r.label: r["count"] for r in sample.groupBy("label").count().collect()} == {0: 8, 1: 8}
 
 
+def test_common_words_do_not_push_out_a_toxic_one(spark):
+    """The texts are made up: 4,000 words that all of them hold, and an insult in some toxic ones."""
+    pick = random.Random(4)
+    common = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(4000)]
+    docs = []
+    for i in range(120):
+        at = pick.randrange(4000)
+        docs.append((i, " ".join(common[:at] + ["nitwit"] * (i % 4 == 1) + common[at:])))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, toxic int")
+    lexicon = toxicity.fit_toxic_lexicon(spark.createDataFrame(docs, TEXTS), labels)
+    assert list(lexicon.entries) == [" nitwit "]
+
+
 def test_exception_phrases_do_not_count():
     lexicon = toxicity.ToxicLexicon({" nitwit ": 5.0}, {" nitwit lane "})
     assert lexicon.score("at nitwit lane") == lexicon.score("") < lexicon.score("a nitwit")
