@@ -47,7 +47,7 @@ TERMS = _RUNS + 3
 
 
 def text_terms(texts: pa.Array) -> np.ndarray:
-    """Term frequencies of every text, one row each; all zero for an empty text."""
+    """Term frequencies of every text, one row each; all zero for a text of fewer than three bytes."""
     parts = [np.zeros((0, TERMS), dtype=np.float32)]
     for _, offsets, data in text_blocks(texts):
         rows = len(offsets) - 1
@@ -56,8 +56,11 @@ def text_terms(texts: pa.Array) -> np.ndarray:
         if len(data) > 2:
             kind = _CLASSES[data]
             runs = kind[:-2] * 64 + kind[1:-1] * 8 + kind[2:]
-            counts[:, :_RUNS] = np.bincount(
-                np.repeat(np.arange(rows) * _RUNS, sizes)[:-2] + runs, minlength=rows * _RUNS).reshape(rows, _RUNS)
+            whole = np.ones(len(data), dtype=bool)  # the run that starts here ends in the same row
+            for left in (1, 2):
+                whole[offsets[1:][sizes >= left] - left] = False
+            cells = np.repeat(np.arange(rows) * _RUNS, sizes)[:-2] + runs
+            counts[:, :_RUNS] = np.bincount(cells[whole[:-2]], minlength=rows * _RUNS).reshape(rows, _RUNS)
         words = block_words(offsets, data)
         again = (words.hashes[1:] == words.hashes[:-1]) & (words.rows[1:] == words.rows[:-1])
         counts[:, _RUNS] = np.bincount(words.rows[1:][again], minlength=rows)
@@ -141,8 +144,8 @@ def fit_neighbour_vote(docs: DataFrame, labels: DataFrame, label: str = "quality
 def with_quality(docs: DataFrame, model: NeighbourVote) -> DataFrame:
     """``docs`` with a ``score`` from 0 to 1 per row; a column of that name is replaced.
 
-    Null texts count as empty. An empty text resembles nothing and gets the
-    overall share of good texts.
+    Null texts count as empty. A text of fewer than three bytes resembles nothing
+    and gets the overall share of good texts.
     """
     small_arrow_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

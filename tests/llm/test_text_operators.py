@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,12 @@ def test_labelled_sample_is_picked_among_the_texts_at_hand(spark):
     assert {r.label: r["count"] for r in sample.groupBy("label").count().collect()} == {0: 8, 1: 8}
 
 
+def test_text_terms_do_not_depend_on_the_next_text():
+    texts = ["a", "", "B9", "ab!", "Two words", "\n", "", "x y"]
+    together = quality.text_terms(pa.array(texts))
+    assert all((quality.text_terms(pa.array([text]))[0] == row).all() for text, row in zip(texts, together))
+
+
 def test_common_words_do_not_push_out_a_toxic_one(spark):
     """The texts are made up: 4,000 words that all of them hold, and an insult in some toxic ones."""
     pick = random.Random(4)
