@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tessera.llm.storage import Scratch
 from tessera.tables import read_table
@@ -25,7 +25,6 @@ from tessera.tables import read_table
 BLOCK_ROWS = 16_384
 QUERIES_AT_ONCE = 32       # per pass over a block; bounds the memory of the adders
 QUERIES_PER_ROUND = 4096   # broadcast at once
-LARGEST = 1 << 26          # components from here on could overflow a 64-bit score
 
 
 class SlicedBlock:
@@ -36,7 +35,7 @@ class SlicedBlock:
         self.ids, self.vectors = ids[order], vectors[order].astype(np.int64)
         self.lowest = self.vectors.min(axis=0)
         self.words = -(-len(ids) // 64)
-        above = self.vectors - self.lowest
+        above = self.vectors.view(np.uint64) - self.lowest.view(np.uint64)  # differences may need all 64 bits
         self.slices = [[self._bitmap(column >> bit & 1) for bit in range(int(column.max()).bit_length())]
                        for column in above.T]
 
@@ -54,7 +53,7 @@ class SlicedBlock:
         columns: list[list[np.ndarray]] = []
         for factors, slices in zip(queries.T, self.slices):
             flip = np.where(factors < 0, full, np.uint64(0))[:, None]
-            size = np.abs(factors)
+            size = np.abs(factors).view(np.uint64)
             for bit in range(int(size.max()).bit_length()):
                 taken = np.where(size >> bit & 1, full, np.uint64(0))[:, None]
                 if not taken.any():
@@ -108,13 +107,26 @@ class SlicedBlock:
             places.append(np.concatenate([found, self._rows(even[row])[:k - len(found)]]))
             rows.append(np.full(len(places[-1]), row))
         rows, places = np.concatenate(rows), np.concatenate(places)
-        return rows, self.ids[places], (queries[rows] * self.vectors[places]).sum(axis=1)
+        return rows, self.ids[places], _inner_products(queries[rows], self.vectors[places])
 
     @staticmethod
     def _rows(bitmap: np.ndarray) -> np.ndarray:
         return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
 
+def _inner_products(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of rows; an error if one does not fit in 64 bits.
+
+    Sums that wrap around on the way still end right, so only the result must fit.
+    """
+    reach = (np.abs(ones.astype(np.float64)) * np.abs(others.astype(np.float64))).sum(axis=1)
+    for row in np.flatnonzero(reach >= 2.0 ** 62):
+        score = sum(a * b for a, b in zip(ones[row].tolist(), others[row].tolist()))
+        if not -(1 << 63) <= score < 1 << 63:
+            raise OverflowError(f"an inner product of {score} does not fit in 64 bits")
+    return (ones * others).sum(axis=1)
+
+
 def _by_length(batches: list[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(ids, vectors) of the rows of each vector length."""
     table = pa.Table.from_batches(batches)
@@ -131,11 +143,12 @@ def top_k_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> Data
 
     Both inputs hold vec_id long and vector array<long>. Ties go to the smaller
     vec_id, and a query is not compared with rows of its own id. Rows with a null id,
-    a null or empty vector, a null component or one of 2^26 or more in size take no
-    part. Vectors of different lengths are not compared. Repeated vectors all count.
+    a null or empty vector or a null component take no part. Vectors of different
+    lengths are not compared. Repeated vectors all count. A score among the best that
+    does not fit in 64 bits is an error.
     """
     spark = vectors.sparkSession
-    whole = F.coalesce(F.forall("vector", lambda x: F.coalesce(F.abs(x) < LARGEST, F.lit(False))), F.lit(False))
+    whole = F.coalesce(F.forall("vector", lambda x: x.isNotNull()), F.lit(False))
     vectors, queries = (df.where(F.col("vec_id").isNotNull() & whole & (F.size("vector") > 0))
                         .select("vec_id", F.col("vector").cast("array<long>").alias("vector")) for df in (vectors, queries))
     rounds = max(1, -(-queries.count() // QUERIES_PER_ROUND))
@@ -174,8 +187,17 @@ def top_k_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> Data
     return spark.read.schema("query_id long, rank int, vec_id long, score long").parquet(f"{root}/found")
 
 
+def whole_steps(vector: str) -> Column:
+    """The components in steps of 1/256, null where not finite; an error where 64 bits cannot hold them."""
+    def steps(x: Column) -> Column:
+        size = F.abs(x.cast("double"))  # NaN is larger than infinity
+        return F.when(size < 2.0 ** 55, F.floor(x.cast("double") * 256)).when(
+            size < float("inf"), F.raise_error(F.lit("a vector component is too large for 64 bits")).cast("long"))
+
+    return F.transform(vector, steps)
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others, in steps of 1/256."""
-    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", F.transform(
-        "embedding", lambda x: F.when(F.abs(x) < LARGEST, F.floor(x.cast("double") * 256))).alias("vector"))
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", whole_steps("embedding").alias("vector"))
     return top_k_inner_products(rows, rows.where("vec_id % 50 = 0"), 5)

@@ -73,17 +73,28 @@ def test_top_k_equals_brute_force(spark):
     vectors[50:90] = vectors[50]  # ties
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(900, None), (901, []), (902, [1, None, 3, 4, 5, 6, 7]), (None, [1] * 7), (903, [1, 2]), (904, [1 << 40] * 7)]
+    whole = [*enumerate(vectors), (904, np.array(odd[-1][1]))]
     df = spark.createDataFrame(rows + odd, "vec_id long, vector array<long>")
     got = {(r.query_id, r.rank): (r.vec_id, r.score)
            for r in bit_sliced.top_k_inner_products(df, df.where("vec_id % 50 = 0"), 5).collect()}
     want = {}
     for q in range(0, 300, 50):
-        best = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:5]
+        best = sorted((-int(vectors[q] @ v), i) for i, v in whole if i != q)[:5]
         want |= {(q, rank): (i, -score) for rank, (score, i) in enumerate(best, 1)}
     assert got == want
     assert bit_sliced.top_k_inner_products(df.limit(0), df, 5).count() == 0
 
 
+def test_large_components_count_until_a_score_overflows(spark):
+    ends = np.array([[-(1 << 63), 5], [(1 << 63) - 1, 7], [0, 9]])
+    block = bit_sliced.SlicedBlock(np.arange(3), ends)
+    assert [a.tolist() for a in block.top(np.array([9]), np.array([[1, 0]]), 2)] == [[0, 0], [1, 2], [(1 << 63) - 1, 0]]
+    with pytest.raises(OverflowError):
+        block.top(np.array([9]), np.array([[2, 0]]), 1)
+    df = spark.createDataFrame([([2.0 ** 30, -0.5],), ([float("nan"), float("inf")],)], "v array<float>")
+    assert [r[0] for r in df.select(bit_sliced.whole_steps("v")).collect()] == [[1 << 38, -128], [None, None]]
+
+
 def _labelled(spark):
     """Made-up texts: insults mark the toxic ones, symbols the bad ones."""
     pick = random.Random(2)
