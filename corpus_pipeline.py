@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm import mixing, ngram_join, quality, sentence_pieces, toxicity
+from tessera.llm.storage import Scratch
 from tessera.session import ensure_checkpoint_dir
 from tessera.tables import read_table
 
@@ -28,10 +29,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, and documents without an id."""
-    groups = ngram_join.ngram_jaccard_components(docs, width=5, percent=80)
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of every near-duplicate group: that with the smallest id, or any if none has an id.
+
+    Ids may be missing or repeated, so rows are numbered, and stored to keep their numbers.
+    """
+    rows = Scratch(spark, "one-of-each").keep(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    groups = ngram_join.ngram_jaccard_components(rows.select(F.col("__row").alias("doc_id"), "text"), width=5, percent=80)
+    groups = groups.select(F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")
+    firsts = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(order).alias("first"))
+    others = groups.select("__row").join(firsts.select("first.__row"), "__row", "left_anti")
+    return rows.join(others, "__row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (bit_sliced, components, labelled, mixing, ngram_join, order_minhash, page_text, preferences,
                          quality, sentence_pieces, token_files, toxicity)
 from tessera.llm.storage import Scratch
@@ -141,6 +142,13 @@ def test_text_terms_do_not_depend_on_the_next_text():
     assert all((quality.text_terms(pa.array([text]))[0] == row).all() for text, row in zip(texts, together))
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = ("one text of five words", "another text that has six words", "the third is unlike the others")
+    rows = [(5, one), (5, one), (None, one), (None, two), (None, two), (7, one), (7, three), (8, "")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, TEXTS), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, one), (None, two), (7, three), (8, "")], key=str)
+
+
 def test_common_words_do_not_push_out_a_toxic_one(spark):
     """The texts are made up: 4,000 words that all of them hold, and an insult in some toxic ones."""
     pick = random.Random(4)
