@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import ensure_checkpoint_dir
 
-ROWS_PER_ARROW_BATCH = 1000
+BYTES_PER_ARROW_BATCH = 4 << 20
 
 
 class Scratch:
@@ -47,7 +48,7 @@ class Scratch:
 
 
 def small_arrow_batches(spark: SparkSession) -> None:
-    """Bound the rows sent to Python at once, so that long texts fit in memory."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(name)) > ROWS_PER_ARROW_BATCH:
-        spark.conf.set(name, ROWS_PER_ARROW_BATCH)
+    """Bound the bytes sent to Python at once, so that long texts fit in memory; short rows are not affected."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(re.match(r"-?\d+", spark.conf.get(name))[0]) > BYTES_PER_ARROW_BATCH:
+        spark.conf.set(name, BYTES_PER_ARROW_BATCH)
