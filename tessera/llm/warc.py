@@ -142,7 +142,8 @@ def write_warc(pages: DataFrame, folder: str, records_per_shard: int = RECORDS_P
         known = scratch.store(rows.select("key", "digest", F.octet_length("html").alias("size")), "digests")
         placed = global_positions(known.select("key"), [F.col("key")], "position")
         bounds = placed.groupBy(F.floor((F.col("position") - 1) / records_per_shard)).agg(F.min("key").alias("key"))
-        shard = _shard_of(np.sort(bounds.select("key").toArrow().column(0).to_numpy()), spark)
+        bounds = np.sort(bounds.select("key").toArrow().column(0).to_numpy())
+        shard = _shard_of(bounds, spark)
 
         salt = F.pmod(F.xxhash64("key"), F.lit(SALTS))
         repeated = known.where(F.col("size") >= revisit_from)
@@ -153,7 +154,7 @@ def write_warc(pages: DataFrame, folder: str, records_per_shard: int = RECORDS_P
 
         # A page's reference is sent to its shard as a row of its own, just ahead of the page.
         sent = revisits.distinct().union(rows.withColumn("refers_to", F.lit(None).cast("long"))).withColumn("shard", shard)
-        sent = sent.repartition("shard").sortWithinPartitions("shard", "key", "digest", F.col("html").isNotNull(), "url")
+        sent = sent.repartitionById(max(1, len(bounds)), F.col("shard").cast("int")).sortWithinPartitions("shard", "key", "digest", F.col("html").isNotNull(), "url")
         temporary = f"{folder}/_temporary-{uuid.uuid4().hex[:12]}"
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +261,7 @@ def read_warc(spark: SparkSession, folder: str, payload: bool = True) -> DataFra
                 if held:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*held), kinds)], names)
 
-    return files.repartition("name").mapInArrow(
+    return files.repartitionByRange(max(1, files.count()), "name").mapInArrow(
         read, "page_id long, url string, record_type string, payload_digest string, payload_bytes long, "
               "refers_to long, html string")
 
