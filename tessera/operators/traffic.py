@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tessera.functions.ordered import rank_distinct
-from tessera.functions.time import epoch_minute, from_epoch_minute, literal, window_start
+from tessera.functions.time import EPOCH, epoch_micros, epoch_minute, from_epoch_minute, literal, window_start
 
 __all__ = ["window_start"]
 
@@ -159,6 +159,65 @@ def bucket_quantile(samples: DataFrame, series: Sequence[str], le: str, ts: str,
                       histogram_quantile(q, F.col("__bounds"), F.col("__counts"), F.col("observations")).alias("p95"))
 
 
+# Samples of a series are numbered in blocks of this many seconds, so that none has to be read whole.
+BLOCK_SECONDS = 3600
+
+
+def sliding_increase(samples: DataFrame, series: Sequence[str], group: Sequence[str], ts: str, value: str,
+                     length: Column, step_seconds: int = 10) -> DataFrame:
+    """Increase of counters over overlapping ranges: per ``group`` and ``at``, a
+    multiple of ``step_seconds``, the ``increase`` of all its series over
+    (at - ``length`` seconds, at], and ``pairs``, the number of consecutive samples in it.
+
+    ``group`` and ``length`` must be the same for all samples of a series. A fall
+    is a reset and adds the new value; of samples at the same time the largest
+    counts. Ranges without samples have no row.
+
+    A series' steps are summed up once. Its increase over a range is the running
+    sum at the last sample inside minus that at the first, so each sample is sent
+    to the few ranges that it opens or closes, not to every range that holds it.
+    Samples near the end of a block are copied to the next, whose ranges reach back."""
+    micros, block, step = 1_000_000, BLOCK_SECONDS * 1_000_000, step_seconds * 1_000_000
+    d = samples.select(*dict.fromkeys([*series, *group]), F.col(value).cast("double").alias("__v"),
+                       epoch_micros(F.col(ts)).alias("__t"), (length * micros).cast("long").alias("__w"))
+    at, reach = F.floor(F.col("__t") / block).cast("long"), F.floor((F.col("__t") + F.col("__w") - 1) / block).cast("long")
+    d = d.withColumn("__block", F.explode(F.sequence(at, reach)))
+    cluster = Window.partitionBy(*series, "__block")
+    d = d.withColumn("__next", F.lead("__t").over(cluster.orderBy("__t", "__v")))
+    d = d.where(F.col("__next").isNull() | (F.col("__next") > F.col("__t")))
+    inside = cluster.orderBy("__t")
+    before, previous = F.lag("__t").over(inside), F.lag("__v").over(inside)
+    rise = F.when(previous.isNull(), 0.0).when(F.col("__v") < previous, F.col("__v")).otherwise(F.col("__v") - previous)
+    d = d.withColumns({"__before": before, "__rise": rise, "__place": F.row_number().over(inside).cast("long")})
+    d = d.withColumn("__sum", F.sum("__rise").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    def ranges(first: Column, end: Column, sign: int) -> Column:
+        """The ranges whose ``at`` lies from ``first`` up to, but not at, ``end``, within the block."""
+        first = F.greatest(first, F.col("__block") * block)
+        end = F.least(end, (F.col("__block") + 1) * block)
+        low, high = F.ceil(first / step).cast("long"), F.ceil(end / step).cast("long") - 1
+        found = F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<long>"))
+        return F.transform(found, lambda k: F.struct(k.alias("k"), F.lit(sign).alias("sign")))
+
+    leaves = F.col("__t") + F.col("__w")
+    closes = ranges(F.col("__t"), F.least(F.coalesce("__next", leaves), leaves), 1)
+    opens = ranges(F.greatest(F.col("__t"), F.coalesce(F.col("__before") + F.col("__w"), F.col("__t"))), leaves, -1)
+    d = d.select(*group, "__sum", "__place", F.inline(F.concat(closes, opens)))
+    out = d.groupBy(*group, "k").agg(F.sum(F.col("sign") * F.col("__sum")).alias("increase"),
+                                     F.sum(F.col("sign") * F.col("__place")).alias("pairs"))
+    return out.select(*group, F.timestamp_add("MICROSECOND", F.col("k") * step, F.expr(EPOCH)).alias("at"), "increase", "pairs")
+
+
+def quantile_of_bounds(q: float, buckets: Column) -> Column:
+    """Quantile from an array of (le, count) structs, cumulative counts per bound as
+    text; '+Inf' gives the total, without which the quantile is null."""
+    bounds = F.array_sort(F.filter(F.transform(buckets, lambda b: F.struct(
+        b["le"].try_cast("double").alias("bound"), b["count"].alias("count"))),
+        lambda b: b["bound"].isNotNull() & ~F.isnan(b["bound"]) & (b["bound"] < float("inf"))))
+    total = F.try_element_at(F.filter(buckets, lambda b: b["le"] == "+Inf"), F.lit(1))["count"]
+    return histogram_quantile(q, F.transform(bounds, lambda b: b["bound"]), F.transform(bounds, lambda b: b["count"]), total)
+
+
 def recent_logs(df: DataFrame, service_col: str, service: str, ts: str, as_of, lookback_seconds: int,
                 limit: int, order_key: str) -> DataFrame:
     """Newest lines of one service with as_of - lookback < ts <= as_of,

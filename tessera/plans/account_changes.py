@@ -222,10 +222,9 @@ def load_accounts_with_orders(spark: SparkSession, tables_dir: str, out_dir: str
     """Load the account and order create batches together, parents first.
 
     An order names a stored account by ``account_id``, or one of the same batch
-    by ``parent_request_id``, the request that creates it; a table without that
-    column holds orders of stored accounts only. Orders of a refused account
-    find no parent (404), and so does an ``account_id`` that was not stored
-    before, even if a new account happens to get that id."""
+    through ``request_parents``, which holds the request that creates it. Orders of
+    a refused account find no parent (404), and so does an ``account_id`` that was
+    not stored before, even if a new account happens to get that id."""
     accounts = read_table(spark, tables_dir, "accounts")
     orders = read_table(spark, tables_dir, "purchase_orders")
     first_new = changes.next_id(accounts, "account_id")
@@ -236,11 +235,11 @@ def load_accounts_with_orders(spark: SparkSession, tables_dir: str, out_dir: str
     new_accounts = spark.read.parquet(f"{out}/account_batch/accounts")
     reqs = order_changes.order_requests(spark, tables_dir, ["create"])
     named = F.when(parse_bigint(F.col("account_id")) >= first_new, F.lit(NO_ACCOUNT)).otherwise(F.col("account_id"))
-    if "parent_request_id" in reqs.columns:
-        parents = acc.select(F.col("request_id").alias("parent_request_id"), F.col("account_id").alias("__parent"))
-        reqs = reqs.join(parents, "parent_request_id", "left")
-        named = F.when(F.col("parent_request_id").isNull(), named).otherwise(
-            F.coalesce(F.col("__parent").cast("string"), F.lit(NO_ACCOUNT)))
+    parents = read_table(spark, tables_dir, "request_parents").join(
+        acc.select(F.col("request_id").alias("parent_request_id"), F.col("account_id").cast("string").alias("__parent")),
+        "parent_request_id", "left")
+    reqs = reqs.join(parents, "request_id", "left")
+    named = F.when(F.col("parent_request_id").isNull(), named).otherwise(F.coalesce("__parent", F.lit(NO_ACCOUNT)))
     decided = order_changes.decide_order_creates(reqs.withColumn("account_id", named), orders, new_accounts)
     ords = order_changes.write_order_creates(decided, orders, f"{out}/order_batch", at)
     return (acc.select(F.lit("account").alias("resource_type"), "request_id", "outcome",

@@ -125,6 +125,71 @@ def bucket_latency_p95(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.bucket_quantile(samples, ["instance", "uri", "le"], "le", "ts", "value", 300)
 
 
+# Resources of the API that have panels of their own.
+DASHBOARD_RESOURCES = ("accounts", "purchase-orders", "products")
+REQUEST_COUNTER, LATENCY_BUCKETS = "http_server_requests_total", "http_server_requests_seconds_bucket"
+
+
+def scraped_service_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per API resource and every ten seconds: request rate and server error rate over the last
+    minute, and 95th percentile latency over the last five, from scraped counters."""
+    resource = F.coalesce(*[F.when(F.startswith("uri", F.lit(f"/api/{name}")), F.lit(name)) for name in DASHBOARD_RESOURCES])
+    counter = F.col("metric") == REQUEST_COUNTER
+    samples = read_table(spark, tables_dir, "metric_samples").where(
+        F.col("metric").isin(REQUEST_COUNTER, LATENCY_BUCKETS)).select(
+        "*", resource.alias("resource"), (counter & F.startswith("status", F.lit("5")) & (F.char_length("status") == 3)).alias("failed"),
+        F.when(~counter, F.col("le")).alias("bound")).where("resource is not null")
+    rises = traffic.sliding_increase(
+        samples, ["instance", "metric", "uri", "status", "le"], ["resource", "metric", "failed", "bound"],
+        "ts", "value", F.when(F.col("metric") == REQUEST_COUNTER, 60).otherwise(300)).where("pairs > 0")
+    is_counter = F.col("metric") == REQUEST_COUNTER
+    panels = rises.groupBy("resource", "at").agg(
+        F.sum(F.when(is_counter, F.col("increase"))).alias("requests"),
+        F.sum(F.when(is_counter & F.col("failed"), F.col("increase"))).alias("errors"),
+        F.collect_list(F.when(~is_counter & F.col("bound").isNotNull(), F.struct(
+            F.col("bound").alias("le"), F.col("increase").alias("count")))).alias("buckets"))
+    return panels.where("requests is not null").select(
+        "resource", "at", (F.col("requests") / 60).alias("request_rate"),
+        (F.coalesce("errors", F.lit(0.0)) / 60).alias("error_rate"),
+        traffic.quantile_of_bounds(0.95, F.col("buckets")).alias("p95"))
+
+
+SCRAPED_DASHBOARD_SQL = """
+WITH s AS (
+  SELECT regexp_extract(uri, '^/api/(accounts|purchase-orders|products)', 1) AS resource,
+    instance, metric, uri, status, le, ts, max(value) AS value,
+    CASE WHEN metric = 'http_server_requests_total' THEN 60 ELSE 300 END AS len
+  FROM metric_samples
+  WHERE metric IN ('http_server_requests_total', 'http_server_requests_seconds_bucket')
+    AND regexp_matches(uri, '^/api/(accounts|purchase-orders|products)')
+  GROUP BY ALL),
+steps AS (
+  SELECT *, lag(ts) OVER w AS before, lag(value) OVER w AS old FROM s
+  WINDOW w AS (PARTITION BY instance, metric, uri, status, le ORDER BY ts)),
+rises AS (  -- each pair of samples, in every range that holds both
+  SELECT resource, metric, status, le, CASE WHEN value < old THEN value ELSE value - old END AS rise,
+    unnest(range(CAST(ceil(epoch_us(ts) / 10000000) AS BIGINT),
+                 CAST(ceil((epoch_us(before) + len * 1000000) / 10000000) AS BIGINT))) AS k
+  FROM steps WHERE before IS NOT NULL),
+bounds AS (
+  SELECT resource, k, le, CASE le WHEN '+Inf' THEN 'inf' ELSE le END::DOUBLE AS bound, sum(rise) AS c
+  FROM rises WHERE metric = 'http_server_requests_seconds_bucket' AND le IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, 0.95 * max(CASE WHEN le = '+Inf' THEN c END) OVER (PARTITION BY resource, k) AS rank,
+    coalesce(lag(bound) OVER w, 0) AS lower, coalesce(lag(c) OVER w, 0) AS below,
+    max(CASE WHEN le <> '+Inf' THEN bound END) OVER (PARTITION BY resource, k) AS highest
+  FROM bounds WINDOW w AS (PARTITION BY resource, k ORDER BY bound)),
+latency AS (
+  SELECT resource, k, arg_min(CASE WHEN le = '+Inf' THEN highest
+    ELSE lower + (bound - lower) * (rank - below) / (c - below) END, bound) AS p95
+  FROM ranked WHERE rank > 0 AND c >= rank GROUP BY ALL)
+SELECT r.resource, make_timestamp(r.k * 10000000) AS at, sum(rise) / 60 AS request_rate,
+  coalesce(sum(rise) FILTER (WHERE length(status) = 3 AND status LIKE '5%'), 0) / 60 AS error_rate, any_value(l.p95) AS p95
+FROM rises r LEFT JOIN latency l ON l.resource = r.resource AND l.k = r.k
+WHERE r.metric = 'http_server_requests_total' GROUP BY r.resource, r.k
+"""
+
+
 def recent_service_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest 100 lines of order-service within an hour of its last line."""
     logs = read_table(spark, tables_dir, "app_logs")
@@ -145,23 +210,43 @@ FROM d ORDER BY ts DESC, log_id DESC LIMIT 100
 """
 
 
+def _judged(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Each distinct request with the verdict of the access rules."""
+    log = _requests(spark, tables_dir).select("request_id", "user_name", "method", "path", *columns)
+    return access.audit_access(log.dropDuplicates(["request_id"]), read_table(spark, tables_dir, "access_rules"),
+                               read_table(spark, tables_dir, "user_grants"))
+
+
 def access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct request allowed or denied under the access rules and grants."""
-    log = _requests(spark, tables_dir).select("request_id", "user_name", "method", "path").dropDuplicates(
-        ["request_id"])
-    out = access.audit_access(log, read_table(spark, tables_dir, "access_rules"),
-                              read_table(spark, tables_dir, "user_grants"))
-    return out.select("request_id", "allowed", "status", "rule_order")
+    return _judged(spark, tables_dir).select("request_id", "allowed", "status", "rule_order")
 
 
 def request_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quota first (429), then the access rules (401, 403); null when admitted."""
-    log = _requests(spark, tables_dir).select("request_id", "client_id", "ts", "user_name", "method", "path")
-    quota = traffic.rate_limit(log, "client_id", "ts", "request_id")
-    judged = access.audit_access(quota, read_table(spark, tables_dir, "access_rules"),
-                                 read_table(spark, tables_dir, "user_grants"))
+    judged = _judged(spark, tables_dir, "client_id", "ts").select("request_id", "client_id", "ts", "status")
+    quota = traffic.rate_limit(judged, "client_id", "ts", "request_id")
     status = F.when(F.col("verdict") == "reject", F.lit(429)).otherwise(F.col("status"))
-    return judged.select("request_id", "client_id", status.cast("int").alias("status"))
+    return quota.select("request_id", "client_id", status.cast("int").alias("status"))
+
+
+def access_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every right that an enabled user holds under the access rules, with its use in the log; unused ones have 0."""
+    used = _judged(spark, tables_dir, "ts").where("allowed and rule_order is not null").groupBy("user_name", "rule_order").agg(
+        F.count("*").alias("requests"), F.max("ts").alias("last_used"))
+    held = access.held_rights(read_table(spark, tables_dir, "access_rules"), read_table(spark, tables_dir, "user_grants"))
+    return held.join(used, ["user_name", "rule_order"], "left").select(
+        "user_name", "rule_order", F.coalesce("requests", F.lit(0)).cast("long").alias("requests"), "last_used")
+
+
+def access_rules_switch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and deciding rule, the logged requests that the rule table would newly deny or allow,
+    compared with the default rules for the API."""
+    judged = _judged(spark, tables_dir).where("user_name is not null").withColumnRenamed("allowed", "after")
+    both = access.default_access(judged.select("user_name", "method", "path", "rule_order", "after"),
+                                 read_table(spark, tables_dir, "user_grants"))
+    return both.where(F.col("after") != F.col("allowed")).groupBy("user_name", "rule_order").agg(
+        F.count_if("allowed").alias("lost"), F.count_if("after").alias("gained"))
 
 
 def service_log_levels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -259,18 +259,20 @@ def test_many_retries_of_a_refused_create_settle(spark, scratch):
 
 def test_orders_load_with_the_accounts_of_their_batch(spark, scratch):
     # Made-up batch: order 4 belongs to the new account of request 1, order 5 to the refused one of request 2,
-    # order 6 names an id that is only given out in this run, order 7 a stored account.
-    def order(i, account, parent):
-        return (i, i, "create", None, None, None, None, None, account, "PAGADO", "2", "purchase_order", parent)
+    # order 6 names an id that is only given out in this run, order 7 a stored account,
+    # order 8 a request that does not exist.
+    def order(i, account):
+        return (i, i, "create", None, None, None, None, None, account, "PAGADO", "2", "purchase_order")
 
     _made_up_tables(spark, f"{scratch}/tables", [
-        (1, 1, "create", None, None, None, "A", "a@x", None, None, None, "account", None),
-        (2, 2, "create", None, None, None, "B", "old@x", None, None, None, "account", None),
-        order(4, None, 1), order(5, None, 2), order(6, "11", None), order(7, "10", None)],
-        REQUESTS + ", parent_request_id long")
+        (1, 1, "create", None, None, None, "A", "a@x", None, None, None, "account"),
+        (2, 2, "create", None, None, None, "B", "old@x", None, None, None, "account"),
+        order(4, "10"), order(5, "10"), order(6, "11"), order(7, "10"), order(8, "10")])
+    spark.createDataFrame([(4, 1), (5, 2), (8, 99)], "request_id long, parent_request_id long").write.parquet(
+        f"{scratch}/tables/request_parents.parquet")
     got = account_changes.load_accounts_with_orders(spark, f"{scratch}/tables", out_dir=f"{scratch}/out")
     assert spark_rows(got.select("request_id", "outcome", "id")) == rows(
-        [(1, 201, 11), (2, 409, None), (4, 201, 6), (5, 404, None), (6, 404, None), (7, 201, 7)])
+        [(1, 201, 11), (2, 409, None), (4, 201, 6), (5, 404, None), (6, 404, None), (7, 201, 7), (8, 404, None)])
     stored = spark.read.parquet(f"{scratch}/out/order_batch/purchase_orders").select("order_id", "account_id")
     assert spark_rows(stored) == rows([(5, 10), (6, 11), (7, 10)])
 
