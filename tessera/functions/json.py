@@ -15,28 +15,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 # Variant type names that count as a JSON number.
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-# Valid JSON text is an object exactly when its first non-white-space
-# character (JSON white space: space, tab, line feed, carriage return) is '{'.
-OBJECT_TEXT = r"(?s)^[ \t\n\r]*\{.*\}[ \t\n\r]*$"
+# An object begins with '{' after JSON white space: space, tab, line feed, carriage return.
+OBJECT_BEGINS = r"^[ \t\n\r]*\{"
+PARSED, RAW, NO_PAYLOAD = "__variant", "__array", "__no_payload"
 
 
 def _path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
 
-def parse_object(payload: Column) -> Column:
-    """The payload as VARIANT, null when it is not valid JSON."""
-    return F.try_parse_json(payload)
+def parse_objects(df: DataFrame, payload: str, alias: str) -> DataFrame:
+    """Add ``alias``: the payload as VARIANT if the whole text is one JSON object, else null.
 
+    The parser stops after the first value and ignores the rest of the text. So the payload is
+    parsed as the first item of an array whose second and last is a hash of the payload. Text
+    after the object makes the array invalid, shortens it, or puts something else in the hash's place."""
+    end, raw = F.xxhash64(payload), F.col(RAW)
+    array = F.concat(F.lit("["), F.col(payload), F.lit(","), end.cast("string"), F.lit("]"))
+    whole = (F.try_variant_get(raw, "$[1]", "bigint") == end) & F.variant_get(raw, "$[2]", "variant").isNull()
+    # The parsed array is a column of its own, so that each text is parsed once.
+    return df.withColumn(RAW, F.when(F.col(payload).rlike(OBJECT_BEGINS), F.try_parse_json(array))).select(
+        *df.columns, F.when(whole, F.variant_get(raw, "$[0]", "variant")).alias(alias))
 
-def is_object(payload: Column, variant: Column) -> Column:
-    """True when the payload text parsed (``variant`` not null) and is a JSON
-    object: the text begins and ends with its braces."""
-    return F.coalesce(variant.isNotNull() & payload.rlike(OBJECT_TEXT), F.lit(False))
+
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Let objects repeat a field name, as JSON does; the last value counts. By default Spark refuses such text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def typed_field(variant: Column, name: str, kind: str) -> Column:
@@ -56,7 +64,6 @@ def typed_field(variant: Column, name: str, kind: str) -> Column:
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-PARSED = "__variant"
 
 
 def decode_columns(df: DataFrame, payload: str, fields: Sequence[tuple[str, str, str]],
@@ -65,11 +72,12 @@ def decode_columns(df: DataFrame, payload: str, fields: Sequence[tuple[str, str,
     (null payload or a JSON object) and one typed column per
     ``(column, json_name, kind)`` triple. Undecodable payloads give null
     fields."""
-    parsed = df.select(*dict.fromkeys([*keep, payload]), parse_object(F.col(payload)).alias(PARSED))
-    v, text = F.col(PARSED), F.col(payload)
+    allow_repeated_fields(df.sparkSession)
+    parsed = parse_objects(df.select(*dict.fromkeys([*keep, payload])), payload, PARSED).select(
+        *keep, F.col(payload).isNull().alias(NO_PAYLOAD), PARSED)
     decoded = F.struct(
-        text.isNull().alias("tombstone"),
-        (text.isNull() | is_object(text, v)).alias("decodable"),
-        *[typed_field(v, json_name, kind).alias(out) for out, json_name, kind in fields])
+        F.col(NO_PAYLOAD).alias("tombstone"),
+        (F.col(NO_PAYLOAD) | F.col(PARSED).isNotNull()).alias("decodable"),
+        *[typed_field(F.col(PARSED), json_name, kind).alias(out) for out, json_name, kind in fields])
     # A one-element inline keeps the extraction in one Generate node.
     return parsed.select(*keep, F.inline(F.array(decoded)))

@@ -9,7 +9,7 @@ import time
 import pytest
 
 from tessera import session
-from tessera.functions.json import is_object, parse_object
+from tessera.functions.json import decode_columns
 from tessera.functions.time import literal
 from tessera.plans.streams import run_quota_stream
 
@@ -38,10 +38,16 @@ def test_time_literals_do_not_follow_the_zone_of_the_process(spark):
     assert text == "2026-04-01 00:00:00"
 
 
-def test_text_after_an_object_is_not_json(spark):
-    df = spark.createDataFrame([('{"a": 1}',), ('{"a": 1} rest',), (' {"a": {"b": 2}}\n',), ("[1]",)], "payload string")
-    got = [r[0] for r in df.select(is_object(df.payload, parse_object(df.payload))).collect()]
-    assert got == [True, False, True, False]
+def test_only_whole_objects_are_decoded(spark):
+    # Made-up payloads: whole objects first, then text that begins like one.
+    whole = ['{"a": 1}', ' {"b": {"a": 2}, "a": 1}\n', '{"a": 5, "a": 1}', '{"a": 1, "x": ["end", null]}']
+    broken = ['{"a": 1} rest', '{"a": 1} {"a": 1}', '{"a": 1}}', '{"a": 1},{"a": 1}', '{"a": 1},"end"', '{"a": 1},"end",{}',
+              '{"a": 1}] {}', '{"a": 1},"end"] {}', '[{"a": 1}]', "1", "", " ", '"{}"', '{"a": 1', "null", "{", "}"]
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    df = spark.createDataFrame([(i, text) for i, text in enumerate([None, *whole, *broken])], "i int, payload string")
+    got = decode_columns(df, "payload", [("a", "a", "number")], ["i"]).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in got] == (
+        [(True, True, None)] + [(False, True, 1.0)] * len(whole) + [(False, False, None)] * len(broken))
 
 
 def test_a_cluster_needs_a_shared_checkpoint_folder():
