@@ -32,15 +32,15 @@ def estimated_tokens(text: str = "text") -> Column:
 
 
 def _exponent(shares: DataFrame, entropy: float | None, repeats: float, budget: float | None) -> float:
-    """The smallest exponent from 0 to 1 that keeps the limit.
+    """The smallest exponent that keeps the limit.
 
     The limit is a largest number of passes, or, where ``entropy`` is given, a
-    largest entropy in bits. Both fall as the exponent rises to 1.
+    largest entropy in bits. Passes are fewest at 1. Entropy goes on falling beyond,
+    towards that of the largest sources alone; a limit below that is an error.
     """
     log_share = F.ln(F.col("tokens") / F.col("all_tokens"))
-    low, width = 0.0, 1.0
-    for _ in range(ROUNDS):
-        tried = [low + width * i / SECTIONS for i in range(SECTIONS + 1)]
+
+    def smallest(tried: list[float]) -> float | None:
         power = F.exp(log_share * F.col("exponent"))
         sums = (shares.withColumn("exponent", F.explode(F.array(*map(F.lit, tried)))).groupBy("exponent")
                 .agg(F.sum(power).alias("total"), F.sum(power * log_share).alias("logs"),
@@ -51,7 +51,16 @@ def _exponent(shares: DataFrame, entropy: float | None, repeats: float, budget:
         passes = spread if budget is None else (
             budget / F.col("all_tokens") * F.exp((F.col("exponent") - 1) * F.col("smallest")) / F.col("total"))
         kept = bits <= entropy if entropy is not None else passes <= repeats
-        best = sums.where(kept).agg(F.min("exponent")).first()[0]
+        return sums.where(kept).agg(F.min("exponent")).first()[0]
+
+    low, width = 0.0, 1.0
+    if entropy is not None and not shares.isEmpty():
+        # Doubled until the limit is met; beyond this exponent smaller sources have no weight left.
+        width = smallest([float(2 ** i) for i in range(11)])
+        if width is None:
+            raise ValueError(f"no mix of these sources has an entropy of {entropy} bits")
+    for _ in range(ROUNDS):
+        best = smallest([low + width * i / SECTIONS for i in range(SECTIONS + 1)])
         if best is None:
             return 1.0
         if best == low:

@@ -36,7 +36,7 @@ from tessera.tables import read_table
 COUNTED_SHINGLES = 1 << 19
 # A task reports the shingles that it meets this often among so many.
 REPORT_FROM = 4
-REPORT_AMONG = 4_000_000
+REPORT_AMONG = 2_000_000
 # Bits of the broadcast filter of texts to compare, 8 MB.
 FILTER_BITS = 1 << 26
 
@@ -157,6 +157,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scrat
 
     held = docs.where("doc_id is not null").withColumnRenamed("doc_id", "id").select("id", slot, "text")
     held = scratch.store(held.mapInArrow(sets, "id long, shingles array<long>"), "sets")
+    wanted.unpersist()
     both = (pairs.join(held.toDF("a", "one"), "a").join(held.toDF("b", "other"), "b")
             .withColumn("common", F.size(F.array_intersect("one", "other"))))
     return scratch.store(

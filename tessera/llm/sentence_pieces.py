@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import struct
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,7 +30,7 @@ from tessera.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space inside pieces
 UNIGRAM, BPE = 1, 2
-WORDS_KEPT = 400_000
+WORDS_KEPT = 100_000
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
 
@@ -97,12 +98,16 @@ class PieceModel:
         return next(i for i, (_, _, kind) in enumerate(self.pieces) if kind == UNKNOWN)
 
     def merges(self) -> list[tuple[str, str]]:
-        """Pairs of pieces in the order in which BPE joins them: by the score of what they make."""
+        """Pairs of pieces in the order in which BPE joins them: by the score of what they make.
+
+        Pieces of equal score, such as runs of spaces, are joined from the left: the longest
+        left piece goes on growing before a new one begins."""
+        times = Counter(score for _, score, kind in self.pieces if kind == NORMAL)
         ids = {text: i for i, (text, _, kind) in enumerate(self.pieces) if kind in (NORMAL, USER_DEFINED)}
         found = []
         for text, score, kind in self.pieces:
             if kind == NORMAL:
-                found += [(-score, ids[text[:cut]], ids[text[cut:]], text[:cut], text[cut:])
+                found += [(-score, -cut if times[score] > 1 else 0, ids[text[:cut]], ids[text[cut:]], text[:cut], text[cut:])
                           for cut in range(1, len(text)) if text[:cut] in ids and text[cut:] in ids]
         return [(left, right) for *_, left, right in sorted(found)]
 
@@ -135,7 +140,7 @@ class PieceCoder:
     """Encodes and decodes batches with the rebuilt tokenizer.
 
     Where a model lets every word be encoded by itself, each distinct word is
-    encoded once and remembered, up to ``WORDS_KEPT`` words per Python worker.
+    encoded once and remembered, up to ``WORDS_KEPT`` words per task.
     """
 
     def __init__(self, model: bytes, threads: int = 1):
@@ -182,6 +187,10 @@ class PieceCoder:
             found[i] = ids
         return found
 
+    def forget(self) -> None:
+        """Drop the remembered words; a Python worker outlives its tasks."""
+        self._words = {}
+
     def decode(self, ids: list[int]) -> str:
         """The text that piece ids stand for."""
         text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", errors="replace")
@@ -211,10 +220,15 @@ def with_piece_ids(docs: DataFrame, model: bytes) -> DataFrame:
     shared, threads = docs.sparkSession.sparkContext.broadcast(model), _threads(docs.sparkSession)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        found = _coder(shared.value, threads).encode(texts.to_pylist())
-        offsets = np.concatenate(([0], np.cumsum([len(ids) // 4 for ids in found]))).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        coder = _coder(shared.value, threads)
+        try:
+            for texts in batches:
+                found = coder.encode(texts.to_pylist())
+                offsets = np.concatenate(([0], np.cumsum([len(ids) // 4 for ids in found]))).astype(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+        finally:
+            coder.forget()
 
     return docs.withColumn("piece_ids", encode(F.coalesce("text", F.lit(""))))
 

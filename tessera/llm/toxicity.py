@@ -31,8 +31,7 @@ from tessera.llm.storage import small_arrow_batches
 from tessera.tables import read_table
 
 LABELLED_PER_CLASS = 4000
-MAX_EXCEPTIONS = 20_000   # learned exception phrases kept in memory, most frequent first
-SHORTEST_STEM = 4
+SHORTEST_STEM, LONGEST_STEM = 4, 64   # characters of a word's beginning, with the space before it
 MIN_EVIDENCE = 12.0       # log-likelihood ratio that an entry needs against chance
 MIN_ODDS = 8.0            # times as frequent in toxic texts as in others
 FLAGGED = 0.7
@@ -69,10 +68,12 @@ def folded(text: str) -> str:
 
 
 def _stems(text: str) -> set[str]:
-    """Every beginning of every distinct word of a folded text; a whole word ends in a space."""
+    """The beginnings of every distinct word of a folded text; a whole word ends in a space.
+
+    A longer word, such as an encoded image, is known by its first ``LONGEST_STEM`` characters."""
     found = set()
     for word in set(text.split()):
-        whole = f" {word} "
+        whole = f" {word} "[:LONGEST_STEM]
         found.update(whole[:end] for end in range(min(SHORTEST_STEM + 1, len(whole)), len(whole) + 1))
     return found
 
@@ -228,8 +229,7 @@ def _learned_exceptions(sample: DataFrame, lexicon: ToxicLexicon) -> set[str]:
     phrases = F.array("word", F.concat_ws(" ", "before", "word"), F.concat_ws(" ", "word", "after"))
     counts = (_surroundings(sample, lexicon).select(F.explode(phrases).alias("phrase"), "label").groupBy("phrase")
               .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
-    return {f" {row.phrase.strip()} " for row in counts.where("clean >= 3 and clean > 4 * toxic").orderBy(
-        F.desc("clean"), "phrase").limit(MAX_EXCEPTIONS).collect()}
+    return {f" {row.phrase.strip()} " for row in counts.where("clean >= 3 and clean > 4 * toxic").collect()}
 
 
 def _fitted_scale(sample: DataFrame, lexicon: ToxicLexicon) -> tuple[float, float, float]:

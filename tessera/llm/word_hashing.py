@@ -18,7 +18,7 @@ import pyarrow as pa
 
 # Rows are hashed in blocks of about this many bytes, which bounds memory to
 # some tens of bytes per byte of a block. A longer single text is one block.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 MAX_BLOCK_ROWS = 60_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

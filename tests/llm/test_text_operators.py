@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 import re
+import struct
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -233,7 +237,7 @@ def test_preferences_share_one_prompt(spark):
 
 @pytest.fixture(scope="module")
 def chain():
-    return page_text.fit_block_chain("some plain words to fill the layouts with".split())
+    return page_text.fit_block_chain()
 
 
 def test_page_text(spark, chain):
@@ -243,11 +247,87 @@ def test_page_text(spark, chain):
     rows = spark.createDataFrame([(page,), (None,), ("",), ("<<>< & <p",)], "html string").withColumn("text", F.lit(1))
     got = [r.text for r in page_text.with_main_text(rows, chain).collect()]
     assert got[:3] == ["Fish & chips One two three four Five", "", ""]
+    assert page_text.with_main_text(rows.limit(0), chain).count() == 0
 
 
 def test_chain_labels_unseen_layouts(chain):
     wrong = total = 0
-    for blocks, labels in page_text.labelled_pages(["other", "filling"], 200, seed=99):
+    for blocks, labels in page_text.labelled_pages(200, seed=99):
         wrong += sum(a != b for a, b in zip(chain.labels(blocks), labels))
         total += len(labels)
     assert wrong <= total // 100
+
+
+SENTENCES = "The ship left the harbour in the morning and came back with fish. " * 3
+FRAMES = ("<article><h1>Title</h1>{}</article>", "<h1>Title</h1>{}", "<div><h1>Title</h1>{}</div>", "<div class='zq'><div><h2>Title</h2>{}</div></div>")
+
+
+@pytest.mark.parametrize("part", [
+    "<aside><p>Not this</p></aside>", "<div class='notice'><p>Not this</p></div>", "<div class='advertisement'><p>Not this</p></div>",
+    "<ol class='commentlist'><li><p>Not this</p></li><li>Not this</li></ol>", "<div class='comment-list'><div><p>Not this</p></div></div>",
+    "<div id='responses'><p>Not this</p><p>Not this</p></div>", "<div class='top-adverts'>Not this</div>", "<section class='user-comments'><p>Not this</p></section>",
+    "<form><p>Not this</p></form>", "<div role='navigation'><a href='#'>Not this</a></div>"])
+def test_surroundings_are_left_out_wherever_they_stand(chain, part):
+    """The pages are made up, of frames and names that no training page has together."""
+    for frame in FRAMES:
+        for body in (f"<p>{SENTENCES}</p>{part}<p>{SENTENCES}</p>", f"<p>{SENTENCES}</p><p>{SENTENCES}</p>{part}"):
+            text = chain.main_text(f"<html><body><nav><a href='#'>Not this</a></nav>{frame.format(body)}<footer>Not this</footer>")
+            assert text == f"Title {SENTENCES}{SENTENCES}".strip()
+
+
+def test_best_labelling_of_all(chain):
+    for blocks, _ in page_text.labelled_pages(60, seed=5):
+        blocks = blocks[:9]
+        def total(labels):
+            return sum(chain.score(b) for b, one in zip(blocks, labels) if one) + sum(chain.pairs[a, b] for a, b in zip(labels, labels[1:]))
+        best = max(itertools.product((0, 1), repeat=len(blocks)), key=total)
+        assert abs(total(chain.labels(blocks)) - total(best)) < 1e-9
+
+
+@pytest.mark.parametrize("page", [
+    "<div>" * 20_000 + "</p>" * 20_000, "<a " * 300_000, "<a '\"'>x" * 100_000, "<p><table>" + "<div>x" * 40_000,
+    "".join(f"<div class='n{i} comment'>x" for i in range(30_000)), "<script>" * 50_000, "<!--" * 200_000, "< " * 400_000])
+def test_broken_pages_take_time_in_proportion(chain, page):
+    began = time.process_time()
+    chain.main_text(page)
+    assert time.process_time() - began < 10
+
+
+def _made_up_unigram_model() -> bytes:
+    """A piece model written field by field: text, score and type of each piece, then the model's kind and rules."""
+    def entry(number, data):
+        size, value = b"", len(data)
+        while value > 127:
+            size, value = size + bytes([value & 127 | 128]), value >> 7
+        return bytes([number << 3 | 2]) + size + bytes([value]) + data
+
+    def piece(text, score, kind):
+        return entry(1, entry(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+    pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3)] + [(f"<0x{i:02X}>", 0, 6) for i in range(256)]
+    pieces += [(text, -1.0 - i / 3, 1) for i, text in enumerate(["▁", "▁the", "he", "t", "h", "e", "▁t", "cat", "c", "a", "ca", "▁▁", "▁▁▁▁", "é", "at"])]
+    return b"".join(piece(*p) for p in pieces) + entry(2, bytes([0x18, 1, 0x98, 2, 1])) + entry(3, bytes([0x18, 1, 0x20, 0, 0x28, 1]))
+
+
+def test_unigram_pieces_and_long_runs_of_spaces_match_the_original_library():
+    pick = random.Random(6)
+    texts = ["".join(pick.choice(["the", "cat", "é", "数", "x", "\n"]) + " " * pick.choice([1, 1, 2, 5, 24, 33, 100]) for _ in range(12)) for _ in range(200)]
+    assert sentence_pieces.differing_texts(texts, sentence_pieces.read_model()) == []
+    unigram = _made_up_unigram_model()
+    assert sentence_pieces.PieceModel.parse(unigram).kind == sentence_pieces.UNIGRAM
+    assert sentence_pieces.differing_texts(["the cat", "catheat", "", "é 数 the", "tttt aa"], unigram) == []
+
+
+def test_a_mix_meets_its_entropy_or_says_that_none_does(spark):
+    docs = spark.createDataFrame([(i, "a" if i % 10 else "b" if i % 20 else "c", "word " * 4) for i in range(4000)], "doc_id long, source string, text string")
+    for wanted in (1.5, 0.5, 0.2):
+        uses = [r["count"] for r in mixing.mix_sources(docs, entropy=wanted, budget=20_000).groupBy("source").count().collect()]
+        assert abs(-sum(n / sum(uses) * math.log2(n / sum(uses)) for n in uses) - wanted) < 0.05
+    with pytest.raises(ValueError):
+        mixing.mix_sources(docs.where("source <> 'a'"), entropy=0.5)
+
+
+def test_a_very_long_word_is_learned_by_its_beginning(spark):
+    word = "xyz" * 400_000
+    stems = toxicity._stems(toxicity.folded(f"one {word}"))
+    assert max(map(len, stems)) == toxicity.LONGEST_STEM and len(stems) < 80
