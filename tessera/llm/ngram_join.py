@@ -25,6 +25,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm.components import connected_components
@@ -37,8 +39,9 @@ COUNTED_SHINGLES = 1 << 19
 # A task reports the shingles that it meets this often among so many.
 REPORT_FROM = 4
 REPORT_AMONG = 2_000_000
-# Bits of the broadcast filter of texts to compare, 8 MB.
-FILTER_BITS = 1 << 26
+# Bits of a broadcast filter, 16 MB. Filters spare shuffles; the joins behind them decide, so
+# one that fills up with more keys lets more rows through and changes no result.
+FILTER_BITS = 1 << 27
 
 
 def _batch_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,41 +124,110 @@ def _could_link(percent: int, a: str, b: str) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (shared * (100 + percent) >= (n + m) * percent)
 
 
-def _alike_in_prefix(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1  # the bitmap functions count from 1
+
+
+def _filter(slots: DataFrame) -> Broadcast[np.ndarray]:
+    """A bitmap of the values in the column ``slot``; its size is fixed."""
+    chunks = slots.groupBy(F.bitmap_bucket_number("slot").alias("chunk")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    bitmap = np.zeros((FILTER_BITS // 32768, 4096), dtype=np.uint8)
+    for row in chunks.toLocalIterator():
+        bitmap[row.chunk - 1] = np.frombuffer(row.bits, dtype=np.uint8)
+    return slots.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+
+
+def _marked(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a filter holds each of the places, counted from 0."""
+    return (bitmap[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
+
+
+def _prefix_groups(texts: DataFrame) -> DataFrame:
+    """One row per prefix and size: head, the smallest doc_id, n_shingles, prefix, and whether the sets differ.
+
+    Most texts are alone with their prefix. They are told by a filter of the repeated
+    ones, and their prefixes are not shuffled."""
+    key = ["prefix_key", "n_shingles"]
+    slot = F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS)) + 1
+    wanted = _filter(texts.groupBy(*key).count().where("count > 1").select(slot.alias("slot")))
+
+    @F.arrow_udf("boolean")
+    def maybe_repeated(slots: pa.Array) -> pa.Array:
+        return pa.array(_marked(wanted.value, slots.to_numpy() - 1))
+
+    texts = texts.withColumn("repeated", maybe_repeated(slot))
+    together = texts.where("repeated").groupBy(*key).agg(
+        F.min("doc_id").alias("head"), F.any_value("prefix").alias("prefix"),
+        (F.min("set_key") != F.max("set_key")).alias("several"))
+    alone = texts.where("not repeated").select(F.col("doc_id").alias("head"), "n_shingles", "prefix", F.lit(False).alias("several"))
+    return together.select("head", "n_shingles", "prefix", "several").union(alone)
+
+
+def _shared_entries(groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """(shingle, head, n_shingles, place) for the prefix shingles at which groups, or the sets of one group, meet."""
+    # The sets of one group meet at its first shingle, which no other group need hold.
+    shared = groups.select("several", F.posexplode("prefix").alias("place", "shingle")).groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.max(F.col("several") & (F.col("place") == 0)).alias("meeting"))
+    shared = scratch.store(shared.where("holders > 1 or meeting").select("shingle"), "shared")
+    wanted = _filter(shared.select((F.col("shingle").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1).alias("slot")))
+
+    def maybe_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes = batch.column(2)
+            counts, shingles = pc.list_value_length(prefixes).to_numpy(), prefixes.flatten().to_numpy()
+            keep = np.flatnonzero(_marked(wanted.value, shingles & (FILTER_BITS - 1)))
+            rows = np.repeat(np.arange(len(counts)), counts)
+            places = np.arange(len(shingles)) - (np.cumsum(counts) - counts)[rows]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles[keep]), batch.column(0).take(pa.array(rows[keep])), batch.column(1).take(pa.array(rows[keep])),
+                 pa.array(places[keep].astype(np.int32))], ["shingle", "head", "n_shingles", "place"])
+
+    entries = groups.select("head", "n_shingles", "prefix").mapInArrow(
+        maybe_shared, "shingle long, head long, n_shingles long, place int")
+    entries = scratch.store(entries.join(shared, "shingle"), "entries")
+    wanted.unpersist()
+    return entries
+
+
+def _alike_in_prefix(pairs: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) whose prefixes hold enough common shingles for a link.
 
     All shingles that two sets share up to the end of one prefix are in both
     prefixes. What follows adds at most the rest of that set.
     """
-    held = texts.where("doc_id is not null").select("doc_id", "n_shingles", "prefix")
-    both = (pairs.distinct().join(held.toDF("a", "size_a", "prefix_a"), "a")
+    pairs = scratch.store(pairs.distinct(), "candidates")
+    wanted = _filter(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_slot(F.col("id")).alias("slot")))
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_marked(wanted.value, batch.column(0).to_numpy() - 1))).select(["id", "size", "prefix"])
+
+    held = texts.where("doc_id is not null").select(
+        _slot(F.col("doc_id")).alias("slot"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "prefix").mapInArrow(
+        paired, "id long, size long, prefix array<long>")
+    both = (pairs.join(held.toDF("a", "size_a", "prefix_a"), "a")
             .join(held.toDF("b", "size_b", "prefix_b"), "b"))
     rest = F.greatest(F.col("size_a") - F.size("prefix_a"), F.col("size_b") - F.size("prefix_b"))
     common = F.size(F.array_intersect("prefix_a", "prefix_b")) + rest
-    return both.where(common * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
+    alike = scratch.store(both.where(common * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b"), "pairs")
+    wanted.unpersist()
+    return alike
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) of text ids whose whole sets are alike enough."""
-    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1  # the bitmap functions count from 1
-    chunks = (pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot.alias("slot"))
-              .groupBy(F.bitmap_bucket_number("slot").alias("chunk"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
-    bitmap = np.zeros((FILTER_BITS // 32768, 4096), dtype=np.uint8)
-    for row in chunks.collect():
-        bitmap[row.chunk - 1] = np.frombuffer(row.bits, dtype=np.uint8)
-    wanted = docs.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+    wanted = _filter(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_slot(F.col("id")).alias("slot")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column(1).to_numpy() - 1
-            keep = (wanted.value[at >> 3] >> (at & 7)) & 1 > 0
+            keep = _marked(wanted.value, batch.column(1).to_numpy() - 1)
             if keep.any():
                 batch = batch.filter(pa.array(keep))
                 counts, hashes = _batch_shingles(batch.column(2), width)
                 yield pa.RecordBatch.from_arrays([batch.column(0), long_lists(hashes, counts)], ["id", "shingles"])
 
-    held = docs.where("doc_id is not null").withColumnRenamed("doc_id", "id").select("id", slot, "text")
+    held = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), _slot(F.col("doc_id")).alias("slot"), "text")
     held = scratch.store(held.mapInArrow(sets, "id long, shingles array<long>"), "sets")
     wanted.unpersist()
     both = (pairs.join(held.toDF("a", "one"), "a").join(held.toDF("b", "other"), "b")
@@ -185,22 +257,14 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
         heads = copies.groupBy("prefix_key", "n_shingles").agg(F.min("node").alias("head"), F.count("*").alias("nodes"))
         members = scratch.store(copies.join(heads.where("nodes > 1"), ["prefix_key", "n_shingles"])
                                 .select("head", "node"), "members")
-        groups = held.groupBy("prefix_key", "n_shingles").agg(
-            F.min("doc_id").alias("head"), F.any_value("prefix").alias("prefix"),
-            (F.min("set_key") != F.max("set_key")).alias("several"))
-        groups = scratch.store(groups.select("head", "n_shingles", "prefix", "several"), "groups")
-        entries = groups.select("head", "n_shingles", "several", F.posexplode("prefix").alias("place", "shingle"))
-        # The sets of one group meet at its first shingle, which no other group need hold.
-        shared = entries.groupBy("shingle").agg(
-            F.count("*").alias("holders"), F.max(F.col("several") & (F.col("place") == 0)).alias("meeting"))
-        shared = shared.where("holders > 1 or meeting").select("shingle")
-        entries = scratch.store(entries.drop("several").join(shared, "shingle"), "entries")
-
-        pairs = scratch.store(_alike_in_prefix(_central_pairs(entries, members, percent), texts, percent), "pairs")
+        groups = scratch.store(_prefix_groups(held), "groups")
+        entries = _shared_entries(groups, scratch)
+
+        pairs = _alike_in_prefix(_central_pairs(entries, members, percent), texts, percent, scratch)
         links = _verified(pairs, docs, width, percent, scratch)
         found = scratch.store(connected_components(links, scratch), "components")
         left = _open_pairs(entries, members, found, percent).join(pairs, ["a", "b"], "left_anti")
-        left = scratch.store(_alike_in_prefix(left, texts, percent), "pairs")
+        left = _alike_in_prefix(left, texts, percent, scratch)
         more = _verified(left, docs, width, percent, scratch)
         if not more.isEmpty():
             found = connected_components(found.toDF("a", "b").union(more), scratch)
