@@ -9,6 +9,7 @@ aggregation per value, then a join back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -169,6 +170,43 @@ def check_composite_unique(df: DataFrame, spec: Spec, group: Sequence[str], rule
     return check_unique(df, spec.key, group, rule)
 
 
+def later_repeats(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Keys of the rows whose ``columns`` repeat those of a row with a lower key, null being equal to null."""
+    # Structs with nulls inside compare equal, where bare nulls do not.
+    held = df.select(key, F.struct(*columns).alias("__values"))
+    owners = held.groupBy("__values").agg(F.min(key).alias("__first"), F.count("*").alias("__rows")).where("__rows > 1")
+    return held.join(owners, "__values").where(F.col(key) > F.col("__first")).select(key)
+
+
+def broken_constraints(df: DataFrame, spec: Spec, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """(key, field, rule) for every constraint of a strict database that a stored row breaks.
+
+    Rules: 'not_null' for required and not blank fields; 'length' for text beyond its
+    maximum, by default that of a plain text column; 'check' for values out of bounds,
+    where null passes; 'reference' for a key that ``parents`` (table name to table and
+    key) lacks; 'unique', with null equal to null, for all but the lowest key. Each rule
+    is judged by itself. All but the last two share one pass over the table."""
+    entries = []
+    for f in spec.fields:
+        c = F.col(f.name)
+        tests = {"not_null": c.isNull() if f.required or f.not_blank else None,
+                 "length": code_points(c) > (f.max_length or STRING_STORAGE_LENGTH) if f.type in ("string", "text") else None}
+        bounds = [bad for rule, bad in rule_failures(f, present_only=True) if rule != "max_length"]
+        tests["check"] = reduce(Column.__or__, bounds) if bounds else None
+        entries += [F.when(bad, F.struct(F.lit(f.name).alias("field"), F.lit(rule).alias("rule")))
+                    for rule, bad in tests.items() if bad is not None]
+    found = df.select(spec.key, F.inline(F.array_compact(F.array(*entries))))
+    for f in spec.fields:
+        if f.references in parents:
+            table, parent_key = parents[f.references]
+            orphans = df.where(F.col(f.name).isNotNull()).select(spec.key, F.col(f.name).alias("__parent")).join(
+                table.select(F.col(parent_key).alias("__parent")), "__parent", "left_anti")
+            found = found.union(orphans.select(spec.key, F.lit(f.name), F.lit("reference")))
+    for group in [(f.name,) for f in spec.fields if f.unique] + list(spec.composite_unique):
+        found = found.union(later_repeats(df, spec.key, group).select(spec.key, F.lit(",".join(group)), F.lit("unique")))
+    return found
+
+
 def error_map(fields: Sequence[Field], present_only: bool = False,
               columns: dict[str, Column] | None = None) -> Column:
     """A map from each failing field to its first failing rule; empty when none fails."""
