@@ -121,19 +121,6 @@ def check_storage_fit(df: DataFrame, key: str, column: str, precision: int, scal
             .where(F.col("rule").isNotNull()))
 
 
-def check_string_storage(df: DataFrame, spec: Spec) -> DataFrame:
-    """``string`` fields without a declared maximum that exceed the 255-character column."""
-    entries = []
-    for f in spec.fields:
-        if f.type == "string" and f.max_length is None:
-            entries.append(F.when(code_points(F.col(f.name)) > STRING_STORAGE_LENGTH,
-                                  F.struct(F.lit(f.name).alias("field"), F.lit("storage_length").alias("rule"))))
-    if not entries:
-        return df.select(spec.key, F.lit(None).cast("string").alias("field"),
-                         F.lit(None).cast("string").alias("rule")).where(F.lit(False))
-    return df.select(spec.key, F.explode(F.array_compact(F.array(*entries))).alias("v")).select(spec.key, "v.*")
-
-
 def check_unique(df: DataFrame, key: str, columns: Sequence[str], rule: str,
                  field: str | None = None, existing: DataFrame | None = None) -> DataFrame:
     """Rows whose value of ``columns`` repeats one held by a lower key (or by

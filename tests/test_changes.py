@@ -12,7 +12,8 @@ from pyspark.sql import Window, functions as F
 
 from tessera.functions.ordered import dense_ids
 from tessera.operators import changes
-from tessera.plans import account_changes, order_changes
+from tessera.plans import account_changes, catalog, order_changes, products
+from tests.conftest import duck_views
 from tests.helpers import rows, spark_rows
 
 AT = order_changes.RUN_AT
@@ -515,3 +516,33 @@ def test_delete_rows_against_a_row_by_row_model(spark):
             done.add(target)
     assert {r.request_id: r.outcome for r in decided.collect()} == expected
     assert sorted(r.id for r in remaining.collect()) == sorted(stored - done)
+
+
+@pytest.mark.parametrize("folder", ["tables", "odd_tables"])
+def test_products_rebuilt_from_their_log(spark, scratch, folder, request):
+    folder = request.getfixturevalue(folder)
+    con = duck_views(folder)
+    con.execute("CREATE VIEW request_order AS SELECT DISTINCT request_id, seq, op, target_id, total FROM change_requests "
+                "WHERE resource_type = 'purchase_order' AND op IN ('patch', 'delete')")
+    valid = {r.product_id for r in catalog.validate_products(spark, folder).where("valid").collect()}
+    categories = {r[0] for r in con.execute("SELECT category_id FROM categories").fetchall()}
+    held, taken, refused = {}, set(), 0
+    for i, sku, warehouse, category, price in con.execute(
+            "SELECT product_id, sku, warehouse, category_id, price FROM products ORDER BY product_id").fetchall():
+        if i in valid and (category is None or category in categories) and (sku, warehouse) not in taken:
+            taken.add((sku, warehouse))
+            held[i] = (price, 0)
+        else:
+            refused += 1
+    for _, _, op, target, total in con.execute("SELECT * FROM request_order ORDER BY seq").fetchall():
+        price = None if total is None or op == "delete" else _stored(total) if _dec_text(total) and D(total) > 0 else "bad"
+        if target not in held or price == "bad" or (price is None and total is not None and op == "patch"):
+            refused += 1
+        elif op == "delete":
+            del held[target]
+        elif price is not None and price != held[target][0]:
+            held[target] = (price, held[target][1] + 1)
+    got = products.rebuild_products_from_log(spark, folder, out_dir=scratch)
+    assert spark_rows(got) == rows([(i, *state) for i, state in held.items()]) and any(v for _, v in held.values())
+    assert spark.read.parquet(f"{scratch}/refused").count() == refused
+    assert set(spark.read.parquet(f"{scratch}/products").columns) == set(spark.read.parquet(f"{folder}/products.parquet").columns)
