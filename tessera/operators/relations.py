@@ -1,9 +1,9 @@
 """Key lookups and parent-child relations between entity tables.
 
-Every relation is an equi-join on a key. Rows whose key is null never
-match, so they bypass the join instead of being hashed into one task;
-hot parents are split by adaptive execution's skew handling, and per-parent
-top-k lists keep at most ``limit`` rows per map task before the shuffle.
+Every relation is an equi-join on a key that reads each table once. Hot
+parents, and the rows without one, are split by adaptive execution's skew
+handling, and per-parent top-k lists keep at most ``limit`` rows per map
+task before the shuffle.
 """
 
 from __future__ import annotations
@@ -13,11 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 
-def _with_null_columns(df: DataFrame, template: DataFrame, cols: Sequence[str]) -> DataFrame:
-    types = dict(template.dtypes)
-    return df.select("*", *[F.lit(None).cast(types[c]).alias(c) for c in cols])
-
-
 def lookup_by_id(table: DataFrame, ids: DataFrame, key: str, id_col: str,
                  columns: Sequence[str]) -> DataFrame:
     """For each id: outcome 200 and the row's columns, or 404 and nulls."""
@@ -32,10 +27,7 @@ def resolve_reference(child: DataFrame, parent: DataFrame, fk: str, parent_key:
     parent name to output name); null or dangling keys give nulls."""
     right = parent.select(F.col(parent_key).alias("__pk"),
                           *[F.col(src).alias(dst) for src, dst in parent_columns.items()])
-    keyed = child.where(F.col(fk).isNotNull())
-    joined = keyed.join(right, keyed[fk] == right["__pk"], "left").drop("__pk")
-    unkeyed = _with_null_columns(child.where(F.col(fk).isNull()), right, list(parent_columns.values()))
-    return joined.unionByName(unkeyed)
+    return child.join(right, F.col(fk) == F.col("__pk"), "left").drop("__pk")
 
 
 def resolve_self_reference(df: DataFrame, key: str, fk: str, columns: dict[str, str]) -> DataFrame:

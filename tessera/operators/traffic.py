@@ -50,6 +50,28 @@ def rate_limit(df: DataFrame, client: str, ts: str, order: str, limit: int = DEF
                         ).drop("__rank")
 
 
+def refusals_by_limit(df: DataFrame, client: str, ts: str, key: str) -> DataFrame:
+    """What every limit of requests per client and minute would refuse: request_limit,
+    from 1 to the largest number that any client sent in a minute, refused_requests,
+    refused_clients and refused_minutes. Copies equal in ``key`` count once.
+
+    The log is counted once, per client and minute. Each limit then needs only how
+    many minutes, and how many clients at their busiest, had each number of requests."""
+    busy = df.select(key, client, epoch_minute(F.col(ts)).alias("__minute")).dropDuplicates([key]).groupBy(
+        client, "__minute").agg(F.count("*").alias("n"))
+    minutes = busy.groupBy("n", F.lit(0).alias("peaks")).agg(F.count("*").alias("minutes"))
+    peaks = busy.groupBy(client).agg(F.max("n").alias("n")).groupBy("n").agg(F.count("*").alias("peaks"))
+    sizes = minutes.select("n", "minutes", "peaks").union(peaks.select("n", F.lit(0), "peaks")).groupBy("n").agg(
+        F.sum("minutes").alias("minutes"), F.sum("peaks").alias("peaks"))
+    limits = sizes.agg(F.max("n").alias("most")).where("most is not null").select(
+        F.explode(F.sequence(F.lit(1).cast("long"), "most")).alias("n"))
+    above = Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)  # one row per limit
+    total = lambda value: F.coalesce(F.sum(value).over(above), F.lit(0))
+    return limits.join(sizes, "n", "left").select(
+        F.col("n").alias("request_limit"), (total(F.col("n") * F.col("minutes")) - F.col("n") * total("minutes")).alias("refused_requests"),
+        total("peaks").alias("refused_clients"), total("minutes").alias("refused_minutes"))
+
+
 def request_rate(df: DataFrame, ts: str, seconds: int = 60, status: str | None = None,
                  key: str = "request_id") -> DataFrame:
     """Per tumbling window: requests and rate per second; with ``status``

@@ -34,6 +34,20 @@ FROM r
 """
 
 
+def request_quota_planning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every possible quota per minute, the logged requests, clients and minutes that it would have refused."""
+    return traffic.refusals_by_limit(_requests(spark, tables_dir), "client_id", "ts", "request_id")
+
+
+QUOTA_PLANNING_SQL = """
+WITH busy AS (
+  SELECT client_id, time_bucket(INTERVAL 1 MINUTE, ts) AS minute, count(DISTINCT request_id) AS n FROM request_log GROUP BY 1, 2)
+SELECT l AS request_limit, coalesce(sum(n - l) FILTER (WHERE n > l), 0) AS refused_requests,
+  count(DISTINCT client_id) FILTER (WHERE n > l) AS refused_clients, count(*) FILTER (WHERE n > l) AS refused_minutes
+FROM busy, (SELECT unnest(range(1, max(n) + 1)) AS l FROM busy) GROUP BY l
+"""
+
+
 def request_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API requests per second in one-minute windows."""
     log = traffic.api_requests(_requests(spark, tables_dir).select("request_id", "ts", "path"))
