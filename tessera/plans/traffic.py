@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators import access, traffic
+from tessera.session import run_dir
+from tessera.sources.clustering import lookup_sink
 from tessera.tables import read_table
 
 SERVICE = "order-service"
@@ -279,3 +281,14 @@ SELECT service, level,
 FROM (SELECT DISTINCT log_id, ts, service, level FROM app_logs)
 GROUP BY 1, 2, 3
 """
+
+
+def request_archive_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the access log, copies once, so that finding a client, a user or a span of time each
+    reads little of it; return the archive read back."""
+    path = f"{out_dir or run_dir(spark, 'request-archive')}/request_log"
+    lookup_sink(read_table(spark, tables_dir, "request_log"), path, ["client_id", "user_name", "ts"], "request_id")
+    return spark.read.parquet(path)
+
+
+ARCHIVED_REQUESTS_SQL = "SELECT DISTINCT * FROM request_log"
