@@ -217,19 +217,23 @@ def idempotent_order_creates(spark: SparkSession, tables_dir: str, out_dir: str
     return result.select("request_id", "outcome", "order_id")
 
 
-def _judge_updates(spark: SparkSession, tables_dir: str, ops: list[str]) -> DataFrame:
-    """Requests with payload flags, target existence and account check."""
-    orders = read_table(spark, tables_dir, "purchase_orders")
-    accounts = read_table(spark, tables_dir, "accounts")
-    reqs = order_requests(spark, tables_dir, ops)
-    c = with_order_payload(reqs, partial=F.col("op") == "patch")
-    c = changes.exists_flag(c, "target_id", orders, "order_id", "__target_ok", unique=True)
+def judge_update_payloads(reqs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Requests with payload flags and ``__acct_missing``: the account that they name is unknown."""
+    c = with_order_payload(reqs, partial=F.col("op") != "replace")
     c = changes.exists_flag(c, "__acct", accounts, "account_id", "__acct_ok", unique=True)
     # A patch without account_id leaves the reference alone.
     return c.withColumn("__acct_missing", F.col("__acct").isNotNull() & ~F.col("__acct_ok")
                         | (F.col("op") == "replace") & F.col("__acct").isNull())
 
 
+def _judge_updates(spark: SparkSession, tables_dir: str, ops: list[str]) -> DataFrame:
+    """Requests with payload flags, target existence and account check."""
+    orders = read_table(spark, tables_dir, "purchase_orders")
+    accounts = read_table(spark, tables_dir, "accounts")
+    c = judge_update_payloads(order_requests(spark, tables_dir, ops), accounts)
+    return changes.exists_flag(c, "target_id", orders, "order_id", "__target_ok", unique=True)
+
+
 def _apply_updates(spark: SparkSession, tables_dir: str, ops: list[str], job: str,
                    out_dir: str | None, at: dt.datetime) -> DataFrame:
     orders = read_table(spark, tables_dir, "purchase_orders")
