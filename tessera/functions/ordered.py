@@ -11,7 +11,7 @@ numeric and unique within a key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -31,29 +31,39 @@ def _chunked(df: DataFrame, keys: Sequence[str], order: str, chunk_width: int) -
     return df.withColumns({"__group": F.struct(*keys), "__chunk": chunk})
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str,
-                alias: str, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """Add ``alias``: the sum of ``value`` over rows of the same key whose
-    ``order`` is not greater than this row's. Nulls add nothing.
+def _running(df: DataFrame, keys: Sequence[str], order: str, value: Column, alias: str, chunk_width: int,
+             fold: Callable[[Column], Column], combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add ``alias``: ``fold`` of ``value`` over rows of the same key up to this one.
 
     One shuffle on (key, chunk) feeds a window inside each chunk; the chunk
-    totals are read off that window's output without another shuffle, summed
+    results are read off that window's output without another shuffle, folded
     over earlier chunks per key (one small row per chunk), and joined back on
     the same partitioning."""
-    v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
     d = _chunked(df, keys, order, chunk_width)
     local = Window.partitionBy("__group", "__chunk").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("__local", F.sum(v).over(local))
-    # __local is non-decreasing only for non-negative values, so take the
-    # chunk total as the last running value instead of the maximum.
-    chunk_totals = d.groupBy("__group", "__chunk").agg(
-        F.max_by("__local", F.struct(F.col(order).isNotNull(), F.col(order))).alias("__chunk_total"))
+    d = d.withColumn("__local", fold(value).over(local))
+    chunks = d.groupBy("__group", "__chunk").agg(
+        F.max_by("__local", F.struct(F.col(order).isNotNull(), F.col(order))).alias("__chunk_end"))
     earlier = Window.partitionBy("__group").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_totals.select(
-        "__group", "__chunk", F.coalesce(F.sum("__chunk_total").over(earlier), F.lit(0.0)).alias("__carry"))
+    carry = chunks.select("__group", "__chunk", fold(F.col("__chunk_end")).over(earlier).alias("__carry"))
     out = d.join(carry, ["__group", "__chunk"], "inner")
-    return out.select(*df.columns, (F.col("__carry") + F.col("__local")).alias(alias))
+    return out.select(*df.columns, combine(F.col("__carry"), F.col("__local")).alias(alias))
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                alias: str, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Add ``alias``: the sum of ``value`` over rows of the same key whose
+    ``order`` is not greater than this row's. Nulls add nothing."""
+    v = F.coalesce(F.col(value).cast("double"), F.lit(0.0))
+    return _running(df, keys, order, v, alias, chunk_width, F.sum,
+                    lambda before, here: F.coalesce(before, F.lit(0.0)) + here)
+
+
+def running_max(df: DataFrame, keys: Sequence[str], order: str, value: str,
+                alias: str, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+    """Add ``alias``: the largest ``value`` of rows of the same key up to this one in ``order``."""
+    return _running(df, keys, order, F.col(value), alias, chunk_width, F.max, F.greatest)
 
 
 def rank_distinct(df: DataFrame, keys: Sequence[str], order: str, alias: str,

@@ -35,9 +35,7 @@ def run_order_running_total(spark: SparkSession, source: str, out: str, name: st
         live = jobs.stream_relay(live, ("amount", ">", threshold))
     keyed = live.drop("key").withColumn("key", F.coalesce(F.col("customer_id"), F.lit("UNKNOWN")))
     keyed = keyed.select(*ORDER_COLUMNS)
-    result = jobs.stream_running_total(keyed, "key", "amount", "total_amount", "offset")
-    io.run_to_end(result, f"{out}/results", f"{out}/_checkpoints/results")
-    return spark.read.parquet(f"{out}/results").select(*ORDER_COLUMNS, "total_amount")
+    return jobs.stream_running_total(keyed, "key", "amount", "total_amount", "offset", out)
 
 
 def order_stream_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,9 +90,7 @@ def run_idempotent_creates(spark: SparkSession, source: str, out: str, name: str
     reqs = io.table_stream(spark, source, name, max_files)
     creates = reqs.where((F.col("op") == "create") & F.col("idempotency_key").isNotNull()).select(
         "request_id", "seq", "resource_type", "idempotency_key")
-    firsts = jobs.stream_idempotent(creates, "idempotency_key", "resource_type", "seq")
-    io.run_to_end(firsts, f"{out}/results", f"{out}/_checkpoints/results")
-    return spark.read.parquet(f"{out}/results").select("request_id", "seq", "resource_type", "idempotency_key")
+    return jobs.stream_idempotent(creates, "idempotency_key", "resource_type", "seq", out)
 
 
 def stream_idempotent_creates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,10 +102,8 @@ def run_quota_stream(spark: SparkSession, source: str, out: str, name: str | Non
                      max_files: int | None = None) -> DataFrame:
     """Stream job: a quota verdict per distinct request of the log."""
     log = io.table_stream(spark, source, name, max_files).select("request_id", "client_id", "ts")
-    verdicts = jobs.stream_rate_limit(log, "client_id", "ts", "request_id")
-    io.run_to_end(verdicts.select("request_id", "client_id", "minute", "verdict"), f"{out}/results",
-                  f"{out}/_checkpoints/results")
-    return spark.read.parquet(f"{out}/results")
+    verdicts = jobs.stream_rate_limit(log, "client_id", "ts", "request_id", out)
+    return verdicts.select("request_id", "client_id", "minute", "verdict")
 
 
 def request_quota_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import traffic
 from tessera.plans import order_events, streams
-from tessera.streaming import io
+from tessera.streaming import carried, io
 from tests.helpers import rows, spark_rows
 
 
@@ -25,6 +26,7 @@ def _split(table_path, folder, column, parts):
     for i in range(parts):
         path = os.path.join(folder, f"chunk-{i:03d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + i,) * 2)  # streams take files by age
         paths.append(path)
     return paths
 
@@ -56,6 +58,23 @@ def test_running_total_stream_equals_batch_across_restart(spark, tables, scratch
         .where(~F.col("decodable")).count())
 
 
+def test_repeated_and_broken_attempts_at_a_batch_change_nothing(spark, small_tables, scratch, monkeypatch):
+    monkeypatch.setattr(carried, "SNAPSHOT_EVERY", 2)
+    paths, live = _staged(small_tables, scratch, "order_stream", "offset", parts=7)
+    out = os.path.join(scratch, "out")
+    _move(paths[:3], live)
+    streams.run_order_running_total(spark, live, out, name=None, max_files=1)
+    for folder in ("results", "state"):
+        for name in os.listdir(os.path.join(out, folder)):
+            whole = os.path.join(out, folder, name)
+            # A second whole attempt at the batch, and one that stopped before its end.
+            shutil.copytree(whole, os.path.join(out, folder, f"{name}b"))
+            shutil.copytree(whole, os.path.join(out, folder, f"{name[:13]}0"), ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    _move(paths[3:], live)
+    got = streams.run_order_running_total(spark, live, out, name=None, max_files=1)
+    assert spark_rows(got) == spark_rows(order_events.order_running_total_batch(spark, small_tables))
+
+
 def test_unfiltered_running_total_stream_equals_batch(spark, tables, scratch):
     paths, live = _staged(tables, scratch, "order_stream", "offset", parts=3)
     _move(paths, live)
