@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from tessera.functions.text import VISIBLE_CHAR
 
 # Rows in which repeats are looked for first: most sets of columns show one there.
-FIRST_ROWS = 100_000
+FIRST_ROWS = 10_000
 # Then one in this many values, chosen by hash.
 SLICES = 64
 INTEGERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
