@@ -4,19 +4,20 @@ Two texts link when their shingle sets are at least ``percent`` per cent alike.
 Every text gets the smallest id it can reach by links. The join never compares
 all pairs:
 
-1. Shingles are ordered rare first. Two sets that are alike enough must share one
-   of their first few shingles, their prefix.
-2. Texts with the same prefix and size collapse into one group, so that copies
-   cost one entry each in the index of prefix shingles.
-3. Each shingle's most central group is compared with the others that hold it.
+1. Texts with equal sets collapse into one.
+2. A set is split by hash into more parts than two linked sets have differences,
+   so that linked sets have whole parts in common. A part holds several shingles,
+   which unrelated texts hardly ever share, however many texts there are.
+3. Parts are ordered, rare and large ones first. Only the first few of each set
+   are needed to meet every set it links with.
+4. One text per part, its centre, is compared with the others that hold the part.
    That is linear, and joins nearly all of a large family of copies at once.
-4. What remains are group pairs that share a shingle but are not yet connected.
-   They pass size, position and prefix filters, expand to their members, and are
-   compared exactly. Pairs inside one component cannot change the result and are
-   never formed.
+5. A text that does not link with the centre can link with another holder only if
+   both have a shingle that the centre lacks, or if the other one is smaller than
+   the centre. Such pairs are compared too, unless they are connected already.
 
-The order of shingles only decides how much work the filters save. It comes from
-counts over all texts; any order gives the same result.
+The order of parts and shingles only decides how much work is saved. It comes from counts over
+all texts; any order gives the same result.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ from tessera.llm.storage import Scratch, small_arrow_batches
 from tessera.llm.word_hashing import HASH_BITS, block_shingles, block_words, long_lists, mix, text_blocks
 from tessera.tables import read_table
 
-# Shingles whose counts are broadcast to order the rest: 16 bytes each, 8 MB.
+# Less alike sets differ in too many places for parts of several shingles; there each shingle is a part.
+SPLIT_FROM = 75
+# Shingles whose counts are broadcast to tell common parts: 16 bytes each, 8 MB.
 COUNTED_SHINGLES = 1 << 19
 # A task reports the shingles that it meets this often among so many.
 REPORT_FROM = 4
@@ -79,35 +82,80 @@ def _frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.nda
     return top.column(0).to_numpy().astype(np.uint64), top.column(1).to_numpy()
 
 
-def _ordered_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per text: id, n_shingles, a key of its whole set, its prefix and a key of that."""
-    spark = docs.sparkSession
-    frequent = spark.sparkContext.broadcast(_frequent_shingles(docs.select("text"), width))
+def _part_bits(differences: np.ndarray) -> np.ndarray:
+    """Sets with so many differences at most are split into 2 ** bits parts, at least 1.5 for each difference and one more."""
+    return np.maximum(np.ceil(np.log2(1.5 * (differences + 1))), 4).astype(np.int64)
+
+
+def _first_parts(hashes: np.ndarray, counts: np.ndarray, often: np.ndarray, bits: np.ndarray,
+                 wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(rows, keys) of the first ``wanted`` parts of each row's set; ``hashes`` ascend within a row.
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times = frequent.value
-        maybe = np.zeros(1 << 22, dtype=bool)
-        maybe[known & np.uint64(len(maybe) - 1)] = True
+    Parts of rare shingles come first, then large ones, and empty ones last.
+    """
+    rows = np.repeat(np.arange(len(counts)), counts)
+    cells = hashes >> (HASH_BITS - bits[rows]).astype(np.uint64)
+    starts = np.flatnonzero(np.concatenate(([True], (rows[1:] != rows[:-1]) | (cells[1:] != cells[:-1])))[:len(rows)])
+    if not len(starts):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    rows, cells = rows[starts], cells[starts]
+    keys = np.add.reduceat(mix(hashes + np.uint64(1 << HASH_BITS)), starts) + bits[rows].astype(np.uint64)
+    sizes = np.minimum(np.diff(starts, append=len(hashes)), (1 << 16) - 1)
+    common = np.minimum(np.minimum.reduceat(often, starts), np.uint64((1 << 24) - 1)).astype(np.int64)
+    order = np.argsort((rows << 40) | (common << 16) | ((1 << 16) - 1 - sizes), kind="stable")
+    filled = np.bincount(rows, minlength=len(counts))
+    firsts = np.cumsum(filled) - filled
+    first = order[np.arange(len(rows)) - firsts[rows] < wanted[rows]]
+    found_rows, found = [rows[first]], [keys[first]]
+    for row in np.flatnonzero(filled < wanted):
+        empty = np.setdiff1d(np.arange(1 << bits[row]), cells[firsts[row]:firsts[row] + filled[row]].astype(np.int64))
+        empty = empty[:wanted[row] - filled[row]]
+        found_rows.append(np.full(len(empty), row))
+        found.append((empty.astype(np.uint64) << np.uint64(8)) + np.uint64(bits[row]))
+    keys = mix(np.concatenate(found)) >> np.uint64(64 - HASH_BITS)
+    return np.concatenate(found_rows), keys.astype(np.int64)
+
+
+def _meeting_parts(hashes: np.ndarray, counts: np.ndarray, often: np.ndarray, percent: int) -> pa.Array:
+    """Per row, keys of parts of its set: two different sets that link have one in common."""
+    if percent < SPLIT_FROM:
+        wanted = np.where(counts > 0, counts - -(-counts * percent // 100) + 1, 0)
+        rows, keys = _first_parts(hashes, counts, often, np.full(len(counts), HASH_BITS), wanted)
+    else:
+        # A linked set may be larger and split more finely, by one bit at most. Then both splits are needed.
+        differences = counts * (100 - percent) // percent
+        wanted = np.where(differences > 0, differences + 1, 0)
+        bits = _part_bits(differences)
+        finer = _part_bits(counts * 100 // percent * (100 - percent) // percent)
+        rows, keys = _first_parts(hashes, counts, often, bits, wanted)
+        again = finer > bits
+        held = np.repeat(again, counts)
+        more_rows, more_keys = _first_parts(hashes[held], counts[again], often[held], finer[again], wanted[again])
+        rows, keys = np.concatenate((rows, np.flatnonzero(again)[more_rows])), np.concatenate((keys, more_keys))
+    return long_lists(keys[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(counts)))
+
+
+def _times(hashes: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """In how many texts each shingle is, or 0 if it is not frequent."""
+    known, times = frequent
+    if not len(known):
+        return np.zeros(len(hashes), dtype=np.uint64)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, times[at], 0).astype(np.uint64)
+
+
+def _split_texts(docs: DataFrame, width: int, percent: int, frequent: Broadcast) -> DataFrame:
+    """Per text: id, n_shingles, a key of its whole set, and the keys of the parts where it meets others."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, hashes = _batch_shingles(batch.column(1), width)
-            often = np.zeros(len(hashes), dtype=np.uint64)
-            ask = np.flatnonzero(maybe[hashes & np.uint64(len(maybe) - 1)])
-            if len(known):
-                at = np.minimum(np.searchsorted(known, hashes[ask]), len(known) - 1)
-                often[ask] = np.where(known[at] == hashes[ask], times[at], 0)
-            rows = np.repeat(np.arange(len(counts)), counts)
-            order = np.argsort((rows.astype(np.uint64) << np.uint64(48)) | np.minimum(often, (1 << 48) - 1).astype(
-                np.uint64), kind="stable")
-            firsts = np.concatenate(([0], np.cumsum(counts)))[:-1]
-            length = np.where(counts > 0, counts - -(-counts * percent // 100) + 1, 0)
-            prefix = hashes[order][np.arange(len(hashes)) - firsts[rows] < length[rows]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts), pa.array(_row_sums(hashes, counts)),
-                 pa.array(_row_sums(prefix, length)), long_lists(prefix, length)],
-                ["doc_id", "n_shingles", "set_key", "prefix_key", "prefix"])
+                 _meeting_parts(hashes, counts, _times(hashes, frequent.value), percent)],
+                ["doc_id", "n_shingles", "set_key", "parts"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        prefixes, "doc_id long, n_shingles long, set_key long, prefix_key long, prefix array<long>")
+        split, "doc_id long, n_shingles long, set_key long, parts array<long>")
 
 
 def _row_sums(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -117,13 +165,6 @@ def _row_sums(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (sums[ends] - sums[ends - counts]).view(np.int64)
 
 
-def _could_link(percent: int, a: str, b: str) -> Column:
-    """Size and position filter for two entries of the same prefix shingle."""
-    n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    shared = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (shared * (100 + percent) >= (n + m) * percent)
-
-
 def _slot(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1  # the bitmap functions count from 1
 
@@ -143,12 +184,12 @@ def _marked(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bitmap[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
 
 
-def _prefix_groups(texts: DataFrame) -> DataFrame:
-    """One row per prefix and size: head, the smallest doc_id, n_shingles, prefix, and whether the sets differ.
+def _distinct_sets(texts: DataFrame) -> DataFrame:
+    """One row per set: node, the smallest doc_id, n_shingles and parts.
 
-    Most texts are alone with their prefix. They are told by a filter of the repeated
-    ones, and their prefixes are not shuffled."""
-    key = ["prefix_key", "n_shingles"]
+    Most texts have no copy. They are told by a filter of the repeated sets, and
+    their parts are not shuffled."""
+    key = ["set_key", "n_shingles"]
     slot = F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS)) + 1
     wanted = _filter(texts.groupBy(*key).count().where("count > 1").select(slot.alias("slot")))
 
@@ -157,66 +198,35 @@ def _prefix_groups(texts: DataFrame) -> DataFrame:
         return pa.array(_marked(wanted.value, slots.to_numpy() - 1))
 
     texts = texts.withColumn("repeated", maybe_repeated(slot))
-    together = texts.where("repeated").groupBy(*key).agg(
-        F.min("doc_id").alias("head"), F.any_value("prefix").alias("prefix"),
-        (F.min("set_key") != F.max("set_key")).alias("several"))
-    alone = texts.where("not repeated").select(F.col("doc_id").alias("head"), "n_shingles", "prefix", F.lit(False).alias("several"))
-    return together.select("head", "n_shingles", "prefix", "several").union(alone)
+    together = texts.where("repeated").groupBy(*key).agg(F.min("doc_id").alias("node"), F.any_value("parts").alias("parts"))
+    alone = texts.where("not repeated").select(F.col("doc_id").alias("node"), "n_shingles", "parts")
+    return together.select("node", "n_shingles", "parts").union(alone)
 
 
-def _shared_entries(groups: DataFrame, scratch: Scratch) -> DataFrame:
-    """(shingle, head, n_shingles, place) for the prefix shingles at which groups, or the sets of one group, meet."""
-    # The sets of one group meet at its first shingle, which no other group need hold.
-    shared = groups.select("several", F.posexplode("prefix").alias("place", "shingle")).groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.max(F.col("several") & (F.col("place") == 0)).alias("meeting"))
-    shared = scratch.store(shared.where("holders > 1 or meeting").select("shingle"), "shared")
-    wanted = _filter(shared.select((F.col("shingle").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1).alias("slot")))
+def _shared_parts(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """(part, node, n_shingles, place) for the parts that several sets hold."""
+    shared = sets.select(F.explode("parts").alias("part")).groupBy("part").count()
+    shared = scratch.store(shared.where("count > 1").select("part"), "shared")
+    wanted = _filter(shared.select((F.col("part").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1).alias("slot")))
 
     def maybe_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prefixes = batch.column(2)
-            counts, shingles = pc.list_value_length(prefixes).to_numpy(), prefixes.flatten().to_numpy()
-            keep = np.flatnonzero(_marked(wanted.value, shingles & (FILTER_BITS - 1)))
-            rows = np.repeat(np.arange(len(counts)), counts)
-            places = np.arange(len(shingles)) - (np.cumsum(counts) - counts)[rows]
+            counts, parts = pc.list_value_length(batch.column(2)).to_numpy(), batch.column(2).flatten().to_numpy()
+            keep = np.flatnonzero(_marked(wanted.value, parts & (FILTER_BITS - 1)))
+            rows = np.repeat(np.arange(len(counts)), counts)[keep]
+            places = keep - (np.cumsum(counts) - counts)[rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles[keep]), batch.column(0).take(pa.array(rows[keep])), batch.column(1).take(pa.array(rows[keep])),
-                 pa.array(places[keep].astype(np.int32))], ["shingle", "head", "n_shingles", "place"])
+                [pa.array(parts[keep]), batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
+                 pa.array(places.astype(np.int32))], ["part", "node", "n_shingles", "place"])
 
-    entries = groups.select("head", "n_shingles", "prefix").mapInArrow(
-        maybe_shared, "shingle long, head long, n_shingles long, place int")
-    entries = scratch.store(entries.join(shared, "shingle"), "entries")
+    entries = sets.select("node", "n_shingles", "parts").mapInArrow(maybe_shared, "part long, node long, n_shingles long, place int")
+    entries = scratch.store(entries.join(shared, "part"), "entries")
     wanted.unpersist()
     return entries
 
 
-def _alike_in_prefix(pairs: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs (a, b) whose prefixes hold enough common shingles for a link.
-
-    All shingles that two sets share up to the end of one prefix are in both
-    prefixes. What follows adds at most the rest of that set.
-    """
-    pairs = scratch.store(pairs.distinct(), "candidates")
-    wanted = _filter(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_slot(F.col("id")).alias("slot")))
-
-    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_marked(wanted.value, batch.column(0).to_numpy() - 1))).select(["id", "size", "prefix"])
-
-    held = texts.where("doc_id is not null").select(
-        _slot(F.col("doc_id")).alias("slot"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "prefix").mapInArrow(
-        paired, "id long, size long, prefix array<long>")
-    both = (pairs.join(held.toDF("a", "size_a", "prefix_a"), "a")
-            .join(held.toDF("b", "size_b", "prefix_b"), "b"))
-    rest = F.greatest(F.col("size_a") - F.size("prefix_a"), F.col("size_b") - F.size("prefix_b"))
-    common = F.size(F.array_intersect("prefix_a", "prefix_b")) + rest
-    alike = scratch.store(both.where(common * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b"), "pairs")
-    wanted.unpersist()
-    return alike
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs (a, b) of text ids whose whole sets are alike enough."""
+def _compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int, frequent: Broadcast, scratch: Scratch) -> DataFrame:
+    """The pairs (a, b) of text ids with both set sizes, the shingles of b that a lacks, rare first, how many are common, and whether they link."""
     wanted = _filter(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_slot(F.col("id")).alias("slot")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,16 +235,17 @@ def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int, scrat
             if keep.any():
                 batch = batch.filter(pa.array(keep))
                 counts, hashes = _batch_shingles(batch.column(2), width)
-                yield pa.RecordBatch.from_arrays([batch.column(0), long_lists(hashes, counts)], ["id", "shingles"])
+                times = np.minimum(_times(hashes, frequent.value), np.uint64((1 << 40) - 1)).astype(np.int64)
+                order = np.argsort((np.repeat(np.arange(len(counts)), counts) << 40) | times, kind="stable")
+                yield pa.RecordBatch.from_arrays([batch.column(0), long_lists(hashes[order], counts)], ["id", "shingles"])
 
     held = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), _slot(F.col("doc_id")).alias("slot"), "text")
-    held = scratch.store(held.mapInArrow(sets, "id long, shingles array<long>"), "sets")
+    held = scratch.store(held.mapInArrow(sets, "id long, shingles array<long>"), "shingles")
     wanted.unpersist()
-    both = (pairs.join(held.toDF("a", "one"), "a").join(held.toDF("b", "other"), "b")
-            .withColumn("common", F.size(F.array_intersect("one", "other"))))
-    return scratch.store(
-        both.where(F.col("common") * 100 >= (F.size("one") + F.size("other") - F.col("common")) * percent)
-        .select("a", "b"), "verified")
+    both = pairs.join(held.toDF("a", "one"), "a").join(held.toDF("b", "other"), "b").select(
+        "a", "b", F.size("one").alias("size_a"), F.size("other").alias("size_b"), F.array_except("other", "one").alias("rest"))
+    both = both.withColumn("common", F.col("size_b") - F.size("rest"))
+    return both.withColumn("linked", F.col("common") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("common")) * percent)
 
 
 def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -250,25 +261,22 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
     small_arrow_batches(spark)
     docs = docs.select("doc_id", "text")
     with Scratch(spark, "ngram-join") as scratch:
-        texts = scratch.store(_ordered_prefixes(docs, width, percent), "prefixes")
+        frequent = spark.sparkContext.broadcast(_frequent_shingles(docs.select("text"), width))
+        texts = scratch.store(_split_texts(docs, width, percent, frequent), "texts")
         held = texts.where("n_shingles > 0 and doc_id is not null")
-        copies = scratch.store(
-            held.groupBy("set_key", "n_shingles", "prefix_key").agg(F.min("doc_id").alias("node")), "copies")
-        heads = copies.groupBy("prefix_key", "n_shingles").agg(F.min("node").alias("head"), F.count("*").alias("nodes"))
-        members = scratch.store(copies.join(heads.where("nodes > 1"), ["prefix_key", "n_shingles"])
-                                .select("head", "node"), "members")
-        groups = scratch.store(_prefix_groups(held), "groups")
-        entries = _shared_entries(groups, scratch)
-
-        pairs = _alike_in_prefix(_central_pairs(entries, members, percent), texts, percent, scratch)
-        links = _verified(pairs, docs, width, percent, scratch)
-        found = scratch.store(connected_components(links, scratch), "components")
-        left = _open_pairs(entries, members, found, percent).join(pairs, ["a", "b"], "left_anti")
-        left = _alike_in_prefix(left, texts, percent, scratch)
-        more = _verified(left, docs, width, percent, scratch)
+        entries = _shared_parts(scratch.store(_distinct_sets(held), "sets"), scratch)
+
+        pairs = scratch.store(_central_pairs(entries, percent).distinct(), "pairs")
+        central = _compared(pairs, docs, width, percent, frequent, scratch)
+        central = scratch.store(central.withColumn("rest", _first_of_rest(percent)), "central")
+        found = scratch.store(connected_components(central.where("linked").select("a", "b"), scratch), "components")
+        left = scratch.store(_open_pairs(central, found, percent, scratch).distinct(), "pairs")
+        more = scratch.store(
+            _compared(left, docs, width, percent, frequent, scratch).where("linked").select("a", "b"), "linked")
         if not more.isEmpty():
             found = connected_components(found.toDF("a", "b").union(more), scratch)
 
+        copies = held.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("node"))
         component = copies.join(found, "node", "left").select(
             "set_key", "n_shingles", F.coalesce("component", "node").alias("component_id"))
         result = texts.select("doc_id", "n_shingles", "set_key").join(component, ["set_key", "n_shingles"], "left")
@@ -276,30 +284,57 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
             "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "result")
 
 
-def _central_pairs(entries: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Per shingle and size class, its most central group with each other group; per group, its head with each member."""
-    sized = entries.withColumn("size", F.floor(F.log("n_shingles") / -F.log(F.lit(percent / 100 - 1e-9))))
-    centre = sized.groupBy("shingle", "size").agg(F.min(F.struct("place", "head", "n_shingles")).alias("centre"))
-    pairs = sized.alias("x").join(centre.select("shingle", "size", "centre.*").alias("c"), ["shingle", "size"])
-    pairs = pairs.where((F.col("x.head") != F.col("c.head")) & _could_link(percent, "x", "c"))
-    return pairs.select(F.least("c.head", "x.head").alias("a"), F.greatest("c.head", "x.head").alias("b")).union(
-        members.where("head <> node").select("head", "node"))
+def _central_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Per part and size class, its centre (a) with each other node (b). Any two sizes near enough for a link share a class."""
+    size = F.floor(F.log("n_shingles") / -F.log(F.lit(percent / 100 - 1e-9)))
+    sized = entries.withColumn("size", F.explode(F.array(size, size + 1)))
+    centre = sized.groupBy("part", "size").agg(F.min(F.struct("place", "node")).alias("centre"), F.count("*").alias("holders"))
+    centre = centre.where("holders > 1").select("part", "size", F.col("centre.node").alias("a"))
+    return sized.join(centre, ["part", "size"]).where("node <> a").select("a", F.col("node").alias("b"))
 
 
-def _open_pairs(entries: DataFrame, members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs of texts that share a prefix shingle, pass the filters, and are not connected yet."""
-    nodes = entries.join(members, "head", "left").withColumn("node", F.coalesce("node", "head")).drop("head")
-    nodes = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    shares = nodes.groupBy("shingle", "component").count()
-    main = shares.groupBy("shingle").agg(
+def _first_of_rest(percent: int) -> Column:
+    """The shingles of b outside its centre a that are enough to meet every set that links with b and shares any of them."""
+    needed = F.greatest(F.lit(1), F.ceil(F.col("size_b") * percent / 100) - F.col("common"))
+    return F.slice("rest", F.lit(1), F.greatest(F.lit(0), F.size("rest") - needed + 1).cast("int"))
+
+
+def _open_pairs(central: DataFrame, found: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs of texts with the same centre that may link and are not connected yet.
+
+    Texts x and y have at most min(common_x, common_y) common shingles inside the
+    centre. If that is not enough for a link, they share one outside. If it is
+    enough though x does not link with the centre, y is smaller than the centre.
+    Those meet under the shingle -1. Of the shingles that x and y share outside, all
+    but the last few of one text are counted here, and those few are allowed for.
+    """
+    inside = F.col("common") * (100 + percent)
+    smaller = (F.col("size_b") < F.col("size_a")) | (
+        ~F.col("linked") & ((F.col("size_b") + F.ceil(F.col("size_b") * percent / 100)) * percent <= inside))
+    meeting = F.when(smaller, F.array_append("rest", F.lit(-1).cast("long"))).otherwise(F.col("rest"))
+    nodes = central.join(found.toDF("b", "component"), "b", "left").select(
+        F.col("a").alias("centre"), F.col("b").alias("node"), F.col("size_b").alias("size"), inside.alias("inside"),
+        (F.col("size_b") - F.col("common") - F.size("rest")).alias("uncounted"),
+        F.coalesce("component", "b").alias("component"), meeting.alias("rest"))
+    split = nodes.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    nodes = nodes.join(split.where("low < high").select("centre"), "centre")
+    nodes = nodes.withColumn("shingle", F.explode("rest")).drop("rest")
+    key = ["centre", "shingle"]
+    shares = nodes.groupBy(*key, "component").count()
+    main = shares.groupBy(*key).agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
-    open_nodes = nodes.join(main.where("components > 1").drop("components"), "shingle")
-    outside = open_nodes.where("component <> main").alias("x")
-    pairs = outside.join(open_nodes.alias("y"), "shingle").where(
+    open_nodes = scratch.store(nodes.join(main.where("components > 1").drop("components"), key), "open")
+    x, y = open_nodes.where("component <> main").alias("x"), open_nodes.alias("y")
+    sizes = F.col("x.size") + F.col("y.size")
+    pairs = x.join(y, key).where(
         (F.col("x.component") != F.col("y.component"))
         & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-        & _could_link(percent, "x", "y"))
-    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
+        & ((F.col("shingle") >= 0) | (sizes * percent <= F.least("x.inside", "y.inside"))))
+    missing = sizes * percent - F.least("x.inside", "y.inside") - F.greatest("x.uncounted", "y.uncounted") * (100 + percent)
+    met = pairs.groupBy("centre", F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).agg(
+        F.count("*").alias("met"), F.min(missing).alias("missing"))
+    return met.where(F.col("met") * (100 + percent) >= F.col("missing")).select("a", "b")
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

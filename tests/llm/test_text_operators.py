@@ -65,6 +65,30 @@ def test_ngram_join_equals_brute_force(spark):
     assert ngram_join.ngram_jaccard_components(docs.limit(0)).count() == 0
 
 
+def test_ngram_join_compares_few_texts_of_a_family_that_do_not_link(spark, monkeypatch):
+    pick = random.Random(8)
+    base = [f"w{place}" for place in range(300)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 121):  # all share one changed word; seven more changes each keep them apart
+        words = list(base)
+        for place in pick.sample(range(20, 300), 7):
+            words[place] = f"x{i}"
+        words[10] = "shared"
+        rows.append((i, " ".join(words)))
+    stored, store = [], Scratch.store
+
+    def counted(self, df, name):
+        table = store(self, df, name)
+        if table.columns == ["a", "b"]:
+            stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counted)
+    got = ngram_join.ngram_jaccard_components(spark.createDataFrame(rows, TEXTS), 3, 90).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _brute_components(rows, 3, 90)
+    assert max(stored) < 20 * len(rows)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (5, 5)], "a long, b long")
     with Scratch(spark, "test") as scratch:
