@@ -11,10 +11,12 @@ all pairs:
 3. Parts are ordered, rare and large ones first. Only the first few of each set
    are needed to meet every set it links with.
 4. One text per part, its centre, is compared with the others that hold the part.
-   That is linear, and joins nearly all of a large family of copies at once.
+   That is linear, and joins nearly all of a large family of copies at once. The
+   centre is the most typical holder, so that others share little that it lacks.
 5. A text that does not link with the centre can link with another holder only if
-   both have a shingle that the centre lacks, or if the other one is smaller than
-   the centre. Such pairs are compared too, unless they are connected already.
+   both have enough shingles that the centre lacks, or if the other one is smaller
+   than the centre. Such pairs meet at the rarest of these shingles and are compared
+   too, unless they are connected already.
 
 The order of parts and shingles only decides how much work is saved. It comes from counts over
 all texts; any order gives the same result.
@@ -149,13 +151,24 @@ def _split_texts(docs: DataFrame, width: int, percent: int, frequent: Broadcast)
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, hashes = _batch_shingles(batch.column(1), width)
+            times = _times(hashes, frequent.value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts), pa.array(_row_sums(hashes, counts)),
-                 _meeting_parts(hashes, counts, _times(hashes, frequent.value), percent)],
-                ["doc_id", "n_shingles", "set_key", "parts"])
+                [batch.column(0), pa.array(counts), pa.array(_row_sums(hashes, counts)), pa.array(_unusual(times, counts)),
+                 _meeting_parts(hashes, counts, times, percent)],
+                ["doc_id", "n_shingles", "set_key", "unusual", "parts"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        split, "doc_id long, n_shingles long, set_key long, parts array<long>")
+        split, "doc_id long, n_shingles long, set_key long, unusual long, parts array<long>")
+
+
+def _unusual(times: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per row, how many shingles are at least twice as frequent or rare as its middle one: few in the typical text of a family."""
+    rows = np.repeat(np.arange(len(counts)), counts)
+    times = np.minimum(times, np.uint64((1 << 40) - 1)).astype(np.int64)
+    middle = np.zeros(len(counts), dtype=np.int64)
+    middle[counts > 0] = np.sort((rows << 40) | times)[(np.cumsum(counts) - counts + counts // 2)[counts > 0]] & ((1 << 40) - 1)
+    middle = middle[rows]
+    return np.bincount(rows[(times > 2 * middle) | (2 * times < middle)], minlength=len(counts))
 
 
 def _row_sums(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -185,7 +198,7 @@ def _marked(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _distinct_sets(texts: DataFrame) -> DataFrame:
-    """One row per set: node, the smallest doc_id, n_shingles and parts.
+    """One row per set: node, the smallest doc_id, n_shingles, unusual and parts.
 
     Most texts have no copy. They are told by a filter of the repeated sets, and
     their parts are not shuffled."""
@@ -198,28 +211,29 @@ def _distinct_sets(texts: DataFrame) -> DataFrame:
         return pa.array(_marked(wanted.value, slots.to_numpy() - 1))
 
     texts = texts.withColumn("repeated", maybe_repeated(slot))
-    together = texts.where("repeated").groupBy(*key).agg(F.min("doc_id").alias("node"), F.any_value("parts").alias("parts"))
-    alone = texts.where("not repeated").select(F.col("doc_id").alias("node"), "n_shingles", "parts")
-    return together.select("node", "n_shingles", "parts").union(alone)
+    together = texts.where("repeated").groupBy(*key).agg(
+        F.min("doc_id").alias("node"), F.any_value("unusual").alias("unusual"), F.any_value("parts").alias("parts"))
+    alone = texts.where("not repeated").select(F.col("doc_id").alias("node"), "n_shingles", "unusual", "parts")
+    return together.select("node", "n_shingles", "unusual", "parts").union(alone)
 
 
 def _shared_parts(sets: DataFrame, scratch: Scratch) -> DataFrame:
-    """(part, node, n_shingles, place) for the parts that several sets hold."""
+    """(part, node, n_shingles, unusual) for the parts that several sets hold."""
     shared = sets.select(F.explode("parts").alias("part")).groupBy("part").count()
     shared = scratch.store(shared.where("count > 1").select("part"), "shared")
     wanted = _filter(shared.select((F.col("part").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1).alias("slot")))
 
     def maybe_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, parts = pc.list_value_length(batch.column(2)).to_numpy(), batch.column(2).flatten().to_numpy()
+            counts, parts = pc.list_value_length(batch.column(3)).to_numpy(), batch.column(3).flatten().to_numpy()
             keep = np.flatnonzero(_marked(wanted.value, parts & (FILTER_BITS - 1)))
-            rows = np.repeat(np.arange(len(counts)), counts)[keep]
-            places = keep - (np.cumsum(counts) - counts)[rows]
+            rows = pa.array(np.repeat(np.arange(len(counts)), counts)[keep])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(parts[keep]), batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
-                 pa.array(places.astype(np.int32))], ["part", "node", "n_shingles", "place"])
+                [pa.array(parts[keep]), *(batch.column(place).take(rows) for place in range(3))],
+                ["part", "node", "n_shingles", "unusual"])
 
-    entries = sets.select("node", "n_shingles", "parts").mapInArrow(maybe_shared, "part long, node long, n_shingles long, place int")
+    entries = sets.select("node", "n_shingles", "unusual", "parts").mapInArrow(
+        maybe_shared, "part long, node long, n_shingles long, unusual long")
     entries = scratch.store(entries.join(shared, "part"), "entries")
     wanted.unpersist()
     return entries
@@ -288,7 +302,7 @@ def _central_pairs(entries: DataFrame, percent: int) -> DataFrame:
     """Per part and size class, its centre (a) with each other node (b). Any two sizes near enough for a link share a class."""
     size = F.floor(F.log("n_shingles") / -F.log(F.lit(percent / 100 - 1e-9)))
     sized = entries.withColumn("size", F.explode(F.array(size, size + 1)))
-    centre = sized.groupBy("part", "size").agg(F.min(F.struct("place", "node")).alias("centre"), F.count("*").alias("holders"))
+    centre = sized.groupBy("part", "size").agg(F.min(F.struct("unusual", -F.col("n_shingles"), "node")).alias("centre"), F.count("*").alias("holders"))
     centre = centre.where("holders > 1").select("part", "size", F.col("centre.node").alias("a"))
     return sized.join(centre, ["part", "size"]).where("node <> a").select("a", F.col("node").alias("b"))
 
@@ -303,38 +317,37 @@ def _open_pairs(central: DataFrame, found: DataFrame, percent: int, scratch: Scr
     """Pairs of texts with the same centre that may link and are not connected yet.
 
     Texts x and y have at most min(common_x, common_y) common shingles inside the
-    centre. If that is not enough for a link, they share one outside. If it is
-    enough though x does not link with the centre, y is smaller than the centre.
-    Those meet under the shingle -1. Of the shingles that x and y share outside, all
-    but the last few of one text are counted here, and those few are allowed for.
+    centre, so a link needs some outside, the more the larger both are. The rarest
+    shingle that they share outside has that many behind it. Each shingle of a text
+    can therefore be the rarest shared one only with texts up to a certain size,
+    ``largest``. Texts that can link without any meet under the shingle -1; if
+    neither is smaller than the centre, both link with it.
     """
-    inside = F.col("common") * (100 + percent)
-    smaller = (F.col("size_b") < F.col("size_a")) | (
-        ~F.col("linked") & ((F.col("size_b") + F.ceil(F.col("size_b") * percent / 100)) * percent <= inside))
-    meeting = F.when(smaller, F.array_append("rest", F.lit(-1).cast("long"))).otherwise(F.col("rest"))
+    alone = (F.col("size_b") < F.col("size_a")) | ~F.col("linked")
     nodes = central.join(found.toDF("b", "component"), "b", "left").select(
-        F.col("a").alias("centre"), F.col("b").alias("node"), F.col("size_b").alias("size"), inside.alias("inside"),
-        (F.col("size_b") - F.col("common") - F.size("rest")).alias("uncounted"),
-        F.coalesce("component", "b").alias("component"), meeting.alias("rest"))
+        F.col("a").alias("centre"), F.col("b").alias("node"), F.col("size_b").cast("long").alias("size"), "common",
+        F.coalesce("component", "b").alias("component"),
+        F.when(alone, F.array_append("rest", F.lit(-1).cast("long"))).otherwise(F.col("rest")).alias("rest"))
     split = nodes.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     nodes = nodes.join(split.where("low < high").select("centre"), "centre")
-    nodes = nodes.withColumn("shingle", F.explode("rest")).drop("rest")
+    nodes = nodes.select("centre", "node", "size", "common", "component", F.posexplode("rest").alias("place", "shingle"))
+    shared = F.when(F.col("shingle") < 0, F.col("common")).otherwise(F.col("size") - F.col("place"))
+    nodes = nodes.withColumn("largest", F.floor(shared * (100 + percent) / percent) - F.col("size"))
+    nodes = nodes.where(F.col("largest") * 100 >= F.col("size") * percent).drop("common", "place")
     key = ["centre", "shingle"]
-    shares = nodes.groupBy(*key, "component").count()
+    shares = nodes.groupBy(*key, "component").agg(F.count("*").alias("count"), F.min("size").alias("smallest"))
     main = shares.groupBy(*key).agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
-    open_nodes = scratch.store(nodes.join(main.where("components > 1").drop("components"), key), "open")
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"),
+        F.min("smallest").alias("smallest"))
+    open_nodes = nodes.join(main.where("components > 1").drop("components"), key).where("largest >= smallest")
+    open_nodes = scratch.store(open_nodes.drop("smallest"), "open")
     x, y = open_nodes.where("component <> main").alias("x"), open_nodes.alias("y")
-    sizes = F.col("x.size") + F.col("y.size")
     pairs = x.join(y, key).where(
         (F.col("x.component") != F.col("y.component"))
         & ((F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
         & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
-        & ((F.col("shingle") >= 0) | (sizes * percent <= F.least("x.inside", "y.inside"))))
-    missing = sizes * percent - F.least("x.inside", "y.inside") - F.greatest("x.uncounted", "y.uncounted") * (100 + percent)
-    met = pairs.groupBy("centre", F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).agg(
-        F.count("*").alias("met"), F.min(missing).alias("missing"))
-    return met.where(F.col("met") * (100 + percent) >= F.col("missing")).select("a", "b")
+        & (F.col("x.size") <= F.col("y.largest")) & (F.col("y.size") <= F.col("x.largest")))
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,6 +89,32 @@ def test_ngram_join_compares_few_texts_of_a_family_that_do_not_link(spark, monke
     assert max(stored) < 20 * len(rows)
 
 
+def test_ngram_join_does_not_pair_all_texts_that_share_a_passage(spark, monkeypatch):
+    pick = random.Random(9)
+    base = [f"w{place}" for place in range(300)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 121):  # every second one has the same passage; eight more changes each keep them apart
+        words = list(base)
+        for place in pick.sample(range(20, 300), 8):
+            words[place] = f"x{i}"
+        if i % 2:
+            words[5:15] = [f"p{place}" for place in range(10)]
+        rows.append((i, " ".join(words)))
+    rows += [(200 + i, rows[i][1] + " end") for i in range(1, 11)]  # these link with one text each
+    met, store = [], Scratch.store
+
+    def counted(self, df, name):
+        table = store(self, df, name)
+        if "shingle" in table.columns:
+            met.extend(row["count"] ** 2 for row in table.groupBy("centre", "shingle").count().collect())
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counted)
+    got = ngram_join.ngram_jaccard_components(spark.createDataFrame(rows, TEXTS), 3, 90).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _brute_components(rows, 3, 90)
+    assert sum(met) < 20 * len(rows)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101), (5, 5)], "a long, b long")
     with Scratch(spark, "test") as scratch:
