@@ -33,13 +33,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
     Ids may be missing or repeated, so rows are numbered, and stored to keep their numbers.
     """
-    rows = Scratch(spark, "one-of-each").keep(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    scratch = Scratch(spark, "one-of-each")
+    rows = scratch.keep(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
     groups = ngram_join.ngram_jaccard_components(rows.select(F.col("__row").alias("doc_id"), "text"), width=5, percent=80)
     groups = groups.select(F.col("doc_id").alias("__row"), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")
     firsts = groups.join(rows.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min(order).alias("first"))
-    others = groups.select("__row").join(firsts.select("first.__row"), "__row", "left_anti")
-    return rows.join(others, "__row", "left_anti").select(*docs.columns)
+    others = scratch.keep(groups.select("__row").join(firsts.select("first.__row"), "__row", "left_anti"), "others")
+    return ngram_join.rows_without(rows, others, "__row").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ all pairs:
 5. A text that does not link with the centre can link with another holder only if
    both have enough shingles that the centre lacks, or if the other one is smaller
    than the centre. Such pairs meet at the rarest of these shingles and are compared
-   too, unless they are connected already.
+   too, unless they are connected already or small sketches of both show that they
+   differ too much.
 
 The order of parts and shingles only decides how much work is saved. It comes from counts over
 all texts; any order gives the same result.
@@ -47,6 +48,8 @@ REPORT_AMONG = 2_000_000
 # Bits of a broadcast filter, 16 MB. Filters spare shuffles; the joins behind them decide, so
 # one that fills up with more keys lets more rows through and changes no result.
 FILTER_BITS = 1 << 27
+# Longs in the sketch that tells how much two texts differ at least.
+SKETCH_LONGS = 32
 
 
 def _batch_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,8 +181,8 @@ def _row_sums(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (sums[ends] - sums[ends - counts]).view(np.int64)
 
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1  # the bitmap functions count from 1
+def _slot(*key: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS)) + 1  # the bitmap functions count from 1
 
 
 def _filter(slots: DataFrame) -> Broadcast[np.ndarray]:
@@ -197,20 +200,31 @@ def _marked(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bitmap[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
 
 
+def _may_hold(wanted: Broadcast[np.ndarray], slot: Column) -> Column:
+    """Whether a filter may hold the value that :func:`_slot` gave this slot; false is certain."""
+    @F.arrow_udf("boolean")
+    def may_hold(slots: pa.Array) -> pa.Array:
+        return pa.array(_marked(wanted.value, slots.to_numpy() - 1))
+
+    return may_hold(slot)
+
+
+def rows_without(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """The rows whose ``name`` (never null) is not among ``ids``. Only rows that may be among them are shuffled."""
+    wanted = _filter(ids.select(_slot(F.col(name)).alias("slot")))
+    marked = rows.withColumn("__among", _may_hold(wanted, _slot(F.col(name))))
+    return marked.where("not __among").union(marked.where("__among").join(ids, name, "left_anti").select(marked.columns)).drop("__among")
+
+
 def _distinct_sets(texts: DataFrame) -> DataFrame:
     """One row per set: node, the smallest doc_id, n_shingles, unusual and parts.
 
     Most texts have no copy. They are told by a filter of the repeated sets, and
     their parts are not shuffled."""
     key = ["set_key", "n_shingles"]
-    slot = F.pmod(F.xxhash64(*key), F.lit(FILTER_BITS)) + 1
+    slot = _slot(*key)
     wanted = _filter(texts.groupBy(*key).count().where("count > 1").select(slot.alias("slot")))
-
-    @F.arrow_udf("boolean")
-    def maybe_repeated(slots: pa.Array) -> pa.Array:
-        return pa.array(_marked(wanted.value, slots.to_numpy() - 1))
-
-    texts = texts.withColumn("repeated", maybe_repeated(slot))
+    texts = texts.withColumn("repeated", _may_hold(wanted, slot))
     together = texts.where("repeated").groupBy(*key).agg(
         F.min("doc_id").alias("node"), F.any_value("unusual").alias("unusual"), F.any_value("parts").alias("parts"))
     alone = texts.where("not repeated").select(F.col("doc_id").alias("node"), "n_shingles", "unusual", "parts")
@@ -239,9 +253,17 @@ def _shared_parts(sets: DataFrame, scratch: Scratch) -> DataFrame:
     return entries
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int, frequent: Broadcast, scratch: Scratch) -> DataFrame:
-    """The pairs (a, b) of text ids with both set sizes, the shingles of b that a lacks, rare first, how many are common, and whether they link."""
-    wanted = _filter(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_slot(F.col("id")).alias("slot")))
+def _sketches(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Per row, bits that tell whether an odd number of its shingles falls on them: each shingle that only one of two texts has flips one bit."""
+    longs = np.zeros(len(counts) * SKETCH_LONGS, dtype=np.uint64)
+    at = np.repeat(np.arange(len(counts)), counts) * SKETCH_LONGS + ((hashes >> np.uint64(6)) % np.uint64(SKETCH_LONGS)).astype(np.int64)
+    np.bitwise_xor.at(longs, at, np.uint64(1) << (hashes & np.uint64(63)))
+    return long_lists(longs.view(np.int64), np.full(len(counts), SKETCH_LONGS))
+
+
+def _paired_sets(pairs: DataFrame, docs: DataFrame, width: int, frequent: Broadcast, scratch: Scratch) -> DataFrame:
+    """(id, size, sketch, shingles) of the texts in ``pairs``, and perhaps of a few more; rare shingles come first."""
+    wanted = _filter(pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_slot("id").alias("slot")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,17 +273,35 @@ def _compared(pairs: DataFrame, docs: DataFrame, width: int, percent: int, frequ
                 counts, hashes = _batch_shingles(batch.column(2), width)
                 times = np.minimum(_times(hashes, frequent.value), np.uint64((1 << 40) - 1)).astype(np.int64)
                 order = np.argsort((np.repeat(np.arange(len(counts)), counts) << 40) | times, kind="stable")
-                yield pa.RecordBatch.from_arrays([batch.column(0), long_lists(hashes[order], counts)], ["id", "shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(counts), _sketches(hashes, counts), long_lists(hashes[order], counts)],
+                    ["id", "size", "sketch", "shingles"])
 
-    held = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), _slot(F.col("doc_id")).alias("slot"), "text")
-    held = scratch.store(held.mapInArrow(sets, "id long, shingles array<long>"), "shingles")
+    held = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), _slot("doc_id").alias("slot"), "text")
+    held = scratch.store(held.mapInArrow(sets, "id long, size long, sketch array<long>, shingles array<long>"), "shingles")
     wanted.unpersist()
+    return held
+
+
+def _compared(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of text ids with both set sizes, the shingles of b that a lacks, rare first, how many are common, and whether they link."""
+    held = held.select("id", "shingles")
     both = pairs.join(held.toDF("a", "one"), "a").join(held.toDF("b", "other"), "b").select(
         "a", "b", F.size("one").alias("size_a"), F.size("other").alias("size_b"), F.array_except("other", "one").alias("rest"))
     both = both.withColumn("common", F.col("size_b") - F.size("rest"))
     return both.withColumn("linked", F.col("common") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("common")) * percent)
 
 
+def _near_enough(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can link by their sketches. Every pair that links is among them."""
+    held = held.select("id", "size", "sketch")
+    both = pairs.join(held.toDF("a", "size_a", "one"), "a").join(held.toDF("b", "size_b", "other"), "b")
+    flipped = F.zip_with("one", "other", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differences = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
+    sizes = F.col("size_a") + F.col("size_b")
+    return both.where((sizes - differences) * 100 >= (sizes + differences) * percent).select("a", "b").distinct()
+
+
 def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per row of ``docs`` (doc_id long, text): doc_id, n_shingles, component_id.
 
@@ -281,12 +321,14 @@ def ngram_jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80)
         entries = _shared_parts(scratch.store(_distinct_sets(held), "sets"), scratch)
 
         pairs = scratch.store(_central_pairs(entries, percent).distinct(), "pairs")
-        central = _compared(pairs, docs, width, percent, frequent, scratch)
+        sets = _paired_sets(pairs, docs, width, frequent, scratch)
+        central = _compared(pairs, sets, percent)
         central = scratch.store(central.withColumn("rest", _first_of_rest(percent)), "central")
         found = scratch.store(connected_components(central.where("linked").select("a", "b"), scratch), "components")
-        left = scratch.store(_open_pairs(central, found, percent, scratch).distinct(), "pairs")
-        more = scratch.store(
-            _compared(left, docs, width, percent, frequent, scratch).where("linked").select("a", "b"), "linked")
+        left = _open_pairs(central, found, percent, scratch).distinct()
+        left = scratch.store(_near_enough(left, sets, percent), "pairs")
+        sets = _paired_sets(left, docs, width, frequent, scratch)
+        more = scratch.store(_compared(left, sets, percent).where("linked").select("a", "b"), "linked")
         if not more.isEmpty():
             found = connected_components(found.toDF("a", "b").union(more), scratch)
 

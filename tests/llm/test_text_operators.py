@@ -203,6 +203,42 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, one), (None, two), (7, three), (8, "")], key=str)
 
 
+def _shuffled_texts(plan) -> int:
+    """How many rows with a column ``text`` the exchanges of an executed plan wrote."""
+    written = plan.metrics().get("shuffleRecordsWritten")
+    own = written.get().value() if written.isDefined() and "text#" in plan.output().mkString(" ") else 0
+    return own + sum(_shuffled_texts(plan.children().apply(place)) for place in range(plan.children().size()))
+
+
+def test_texts_without_copies_are_not_shuffled_to_drop_the_others(spark):
+    rows = [(i, " ".join(f"w{i}x{place}" for place in range(20))) for i in range(200)]
+    docs = spark.createDataFrame(rows + [(1000 + i, text) for i, text in rows[:10]], TEXTS)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        assert sorted(map(tuple, kept.collect())) == rows
+        assert 10 <= _shuffled_texts(kept._jdf.queryExecution().executedPlan()) < 20
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_sketches_part_unlike_texts_and_never_linked_ones():
+    pick = np.random.default_rng(3)
+    for size, changed in itertools.product((1, 9, 400, 3000), (0, 1, 5, 40, 200, 1500)):
+        hashes = pick.choice(1 << 48, size + changed, replace=False).astype(np.uint64)
+        one, other = np.sort(hashes[:size]), np.sort(hashes[changed:])
+        sketches = ngram_join._sketches(np.concatenate((one, other)), np.array([size, size])).to_pylist()
+        flipped = sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(*sketches))
+        differences = 2 * min(size, changed)
+        assert flipped <= differences
+        if differences <= 400:
+            assert flipped >= 0.8 * differences
+
+
 def test_common_words_do_not_push_out_a_toxic_one(spark):
     """The texts are made up: 4,000 words that all of them hold, and an insult in some toxic ones."""
     pick = random.Random(4)
