@@ -11,7 +11,7 @@ from functools import reduce
 from itertools import combinations
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tessera.functions.text import VISIBLE_CHAR
 
@@ -32,10 +32,13 @@ def _comparable(field: T.StructField) -> Column:
     return c
 
 
-def _repeated(df: DataFrame, sets: Sequence[tuple[str, ...]], slices: int = 1) -> set[tuple[str, ...]]:
-    """The sets of columns that hold the same non-null values in two rows.
+def _repeats(df: DataFrame, sets: Sequence[tuple[str, ...]], slices: int = 1, rare: bool = False) -> DataFrame:
+    """Rows with ``i``, a place in ``sets``, for non-null values that two rows hold in the columns of that set.
 
-    Values are compared by two 64-bit hashes. With ``slices``, only values in the first slice are."""
+    Values are compared by two 64-bit hashes. With ``slices``, only values in the first slice are.
+    Counting before the shuffle leaves little to send where values repeat much. Where repeats are
+    ``rare`` it would hold a count for nearly every row in memory, so there each value is sent as
+    it is, and compared with the one before it in the order of the hashes."""
     entries = []
     for i, names in enumerate(sets):
         values = [_comparable(df.schema[n]) for n in names]
@@ -46,8 +49,10 @@ def _repeated(df: DataFrame, sets: Sequence[tuple[str, ...]], slices: int = 1) -
         entries.append(F.when(counted, F.struct(F.lit(i).alias("i"), first.alias("a"),
                                                 F.xxhash64(F.lit(1), *values).alias("b"))))
     rows = df.select(F.explode(F.array_compact(F.array(*entries))).alias("e")).select("e.*")
-    found = rows.groupBy("i", "a", "b").count().where("count > 1").select("i").distinct().collect()
-    return {sets[r.i] for r in found}
+    if rare:
+        before = F.lag("b").over(Window.partitionBy("a", "i").orderBy("b"))
+        return rows.withColumn("before", before).where("before = b").select("i")
+    return rows.groupBy("i", "a", "b").count().where("count > 1").select("i")
 
 
 def identifying_sets(df: DataFrame, sets: Sequence[tuple[str, ...]], total: int) -> set[tuple[str, ...]]:
@@ -56,12 +61,12 @@ def identifying_sets(df: DataFrame, sets: Sequence[tuple[str, ...]], total: int)
     A repeat in some of the rows is a repeat in all of them, so only sets that pass two
     small searches are compared over the whole table."""
     left = list(sets)
-    searches = [(df, 1)]
+    searches = [(df, 1, False)]
     if total > FIRST_ROWS:
-        searches = [(df.sample(FIRST_ROWS / total, seed=7), 1), (df, SLICES), (df, 1)]
-    for rows, slices in searches:
+        searches = [(df.sample(FIRST_ROWS / total, seed=7), 1, False), (df, SLICES, False), (df, 1, True)]
+    for rows, slices, rare in searches:
         if left:
-            repeated = _repeated(rows, left, slices)
+            repeated = {left[r.i] for r in _repeats(rows, left, slices, rare).distinct().collect()}
             left = [s for s in left if s not in repeated]
     return set(left)
 

@@ -72,3 +72,32 @@ def test_empty_columns_zeros_and_self_references(spark):
     assert not got["label"].not_blank and got["label"].unique
     assert got["none"].unique and got["none"].max_length is None
     assert got["parent"].unique_with == ["size"]
+
+
+def test_the_search_of_all_rows_counts_nothing_before_the_shuffle(spark):
+    # A count for each of many different values would fill a task's memory.
+    df = spark.range(100).selectExpr("id", "id % 7 AS day")
+    plans = {rare: profiling._repeats(df, [("id",), ("id", "day")], rare=rare)._jdf.queryExecution().executedPlan().toString()
+             for rare in (False, True)}
+    assert "partial_count" in plans[False]
+    assert "Aggregate" not in plans[True] and plans[True].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("rare", [False, True])
+def test_repeats_ignore_nulls_and_hold_rows_that_come_twice(spark, rare):
+    # Made-up rows: nulls twice, signed zeros, NaN twice, one row that comes twice.
+    nan = float("nan")
+    rows = [(1, None, 0.0, "a"), (2, None, -0.0, "b"), (3, 5, nan, None), (4, 6, nan, None), (5, 7, 1.0, "c"), (5, 7, 1.0, "c")]
+    df = spark.createDataFrame(rows, "id long, parent int, size double, label string")
+    sets = [("id",), ("parent",), ("size",), ("label",), ("parent", "size"), ("size", "label")]
+    found = lambda rows: {sets[r.i] for r in profiling._repeats(rows, sets, rare=rare).collect()}
+    assert found(df) == set(sets)
+    assert found(df.dropDuplicates()) == {("size",)}
+    assert found(df.where("id > 9")) == set()
+
+
+def test_a_single_repeat_among_many_rows_is_found(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "FIRST_ROWS", 10)
+    df = spark.range(3000).selectExpr("id", "if(id = 2999, 17, id) AS code", "id % 50 AS day", "id div 50 AS week")
+    sets = [("id",), ("code",), ("day", "week"), ("day", "code")]
+    assert profiling.identifying_sets(df, sets, 3000) == {("id",), ("day", "week"), ("day", "code")}
