@@ -33,8 +33,8 @@ def _attempts(spark: SparkSession, out: str) -> dict[int, str]:
 def _state_before(spark: SparkSession, out: str, batch_id: int, keys: Sequence[str], schema: str) -> DataFrame:
     """The last stored row of each key, from batches before ``batch_id``."""
     earlier = {b: name for b, name in _attempts(spark, out).items() if b < batch_id}
-    if not earlier:
-        return spark.createDataFrame([], schema)
+    if not earlier:  # the filter tells the planner that there are no rows, so a join with them needs no shuffle
+        return spark.createDataFrame([], schema).where(F.lit(False))
     snapshot = max(b for b in earlier if b % SNAPSHOT_EVERY == 0)
     rows = spark.read.parquet(*[f"{out}/state/{name}" for b, name in earlier.items() if b >= snapshot])
     values = [c for c in rows.columns if c not in (*keys, "batch_id")]

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import Window, functions as F
 
-from tessera.functions.ordered import previous_non_null, rank_distinct, running_sum
+from tessera.functions.ordered import previous_non_null, rank_distinct, running_max, running_sum
 from tessera.operators import events
 from tessera.plans import order_events
 
@@ -148,3 +148,27 @@ def test_keyed_totals_equal_last_running_total(spark, tables):
     assert len(last) == len(totals)
     for r in last:
         assert abs(totals[r.key] - r.t) < 1e-6
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_running_max_matches_plain_window_with_nulls(spark):
+    # A null key, null values, and one key over many chunks.
+    rows = [(i, None if i % 11 == 0 else ("HOT" if i % 3 else f"K{i % 5}"),
+             None if i % 7 == 0 else float((i * 37) % 1009 - 500)) for i in range(1500)]
+    df = _events(spark, rows)
+    w = Window.partitionBy("customer").orderBy("offset")
+    got = running_max(df, ["customer"], "offset", "amount", "highest", chunk_width=23)
+    assert got.columns == [*df.columns, "highest"]
+    want = df.withColumn("highest", F.max("amount").over(w))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_rows_are_not_shuffled_again_for_the_results_of_their_chunks(spark):
+    df = spark.range(100).selectExpr("id", "id % 7 AS client", "id div 9 AS minute")
+    # One window over the rows, one over the earlier chunks.
+    assert _plan(running_max(df, ["client"], "id", "minute", "latest")).count("- Window") == 2
+    # Only chunks that follow others of their key are sent to the rows.
+    assert "LeftOuter" in _plan(rank_distinct(df, ["client", "minute"], "id", "rank"))

@@ -195,3 +195,10 @@ def test_quota_stream_drops_a_repeat_in_a_later_micro_batch(spark, scratch):
                 os.replace(os.path.join(folder, name), os.path.join(live, f"chunk-{part}.parquet"))
     got = streams.run_quota_stream(spark, live, os.path.join(scratch, "out"), name=None, max_files=1)
     assert sorted(r.request_id for r in got.collect()) == list(range(1, 10))
+
+
+def test_first_batch_is_not_shuffled_to_meet_an_empty_state(spark, scratch):
+    state = carried._state_before(spark, scratch, 0, ["client"], "client string, __count long")
+    joined = spark.createDataFrame([("c1", 1), (None, 2)], "client string, n int").join(state, "client", "left")
+    assert "Join" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert spark_rows(joined) == rows([("c1", 1, None), (None, 2, None)])
