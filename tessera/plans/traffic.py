@@ -227,10 +227,12 @@ FROM d ORDER BY ts DESC, log_id DESC LIMIT 100
 
 
 def _judged(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """Each distinct request with the verdict of the access rules."""
+    """Each distinct request with the verdict of the access rules.
+
+    Copies are dropped after the verdict, so that paths and methods need not be shuffled."""
     log = _requests(spark, tables_dir).select("request_id", "user_name", "method", "path", *columns)
-    return access.audit_access(log.dropDuplicates(["request_id"]), read_table(spark, tables_dir, "access_rules"),
-                               read_table(spark, tables_dir, "user_grants"))
+    return access.audit_access(log, read_table(spark, tables_dir, "access_rules"),
+                               read_table(spark, tables_dir, "user_grants")).dropDuplicates(["request_id"])
 
 
 def access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -240,3 +240,26 @@ def test_sliding_increase_counts_each_pair_once_per_range(spark):
                 want[group, at] = (total + rise, pairs + 1)
                 at += dt.timedelta(seconds=10)
     assert len(want) > 300 and spark_rows(got) == rows([(*k, *v) for k, v in want.items()])
+
+
+def test_paths_and_methods_are_not_shuffled_to_drop_copies(spark, tables):
+    plan = jobs.request_admission(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "first(status" in plan or "first(CASE" in plan
+    assert "first(path" not in plan and "first(method" not in plan
+
+
+def test_admission_counts_copies_once_and_keeps_null_clients(spark, scratch):
+    # Made-up requests of one minute: each comes twice, some have no client or no user.
+    log = [(i, ("u1", None)[i % 5 == 0], "GET", "/api/a/7", (None, "c1")[i % 3 == 0], dt.datetime(2026, 3, 1)) for i in range(200)]
+    folder = f"{scratch}/tables"
+    _access_tables(spark, f"{scratch}/rules")
+    for name in ("access_rules", "user_grants"):
+        spark.read.parquet(f"{scratch}/rules/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame(log + log, "request_id long, user_name string, method string, path string, client_id string, ts timestamp_ntz"
+                          ).write.parquet(f"{folder}/request_log.parquet")
+    seen, expected = {}, []
+    for i, user, _, _, client, _ in log:
+        seen[client] = seen.get(client, 0) + 1
+        expected.append((i, client, 429 if seen[client] > 120 else None if user else 401))
+    assert {status for *_, status in expected} == {None, 401, 429}
+    assert spark_rows(jobs.request_admission(spark, folder)) == rows(expected)
